@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limits under which a dimension may be broadcast to every executor.
+CALENDAR_BROADCAST_ROWS = 200_000      # about 550 years of days
+PRODUCT_BROADCAST_ROWS = 2_000_000     # a very large catalogue, still a few hundred MB at most
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``dim`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of the dimension (cheap
+    for the small tables this is meant for).  Above the limit the DataFrame
+    is returned unhinted and Spark plans a shuffle join, re-planned by AQE
+    from the sizes it measures at run time.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
