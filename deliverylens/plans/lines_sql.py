@@ -153,3 +153,12 @@ APPROX_TOP_PRODUCTS_BY_UNITS = f"""WITH {CURRENT_LINES_CTE}
 SELECT product_id, CAST(sum(order_qty) AS BIGINT) AS est_units
 FROM current_lines GROUP BY product_id HAVING sum(order_qty) IS NOT NULL
 ORDER BY sum(order_qty) DESC, product_id LIMIT 20"""
+
+LATE_LINE_ALERTS = f"""WITH alerting AS (
+  SELECT order_id, customer_id,
+         CAST({long_date_sql('actual_delivery_date')} - {long_date_sql('agreed_delivery_date')} AS INTEGER) AS days_late,
+         load_ts
+  FROM fact_order_lines WHERE order_id IS NOT NULL)
+SELECT order_id, max(customer_id) AS customer_id, max(days_late) AS max_days_late,
+       {utc('min(load_ts)')} AS first_alert_ts
+FROM alerting WHERE days_late > 0 GROUP BY order_id"""

@@ -78,4 +78,5 @@ def oracle_queries() -> dict[str, str]:
         "stream_upsert_order_lines": lines_sql.CURRENT_ORDER_LINES,
         "stream_upsert_orders": quality_sql.CURRENT_ORDERS,
         "stream_daily_service_levels": orders_sql.SERVICE_LEVELS_DAILY,
+        "stream_late_line_alerts": lines_sql.LATE_LINE_ALERTS,
     }
