@@ -54,7 +54,7 @@ def replace_tables(spark: SparkSession, database: str, tables: dict[str, DataFra
         folders[name] = folder
     for name, folder in folders.items():
         qualified = f"{quoted(database)}.{quoted(name)}"
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
             spark.sql(f"REFRESH TABLE {qualified}")
         else:
