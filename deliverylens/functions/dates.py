@@ -26,15 +26,9 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july",
 # Two-digit years below this pivot belong to the 2000s, the rest to the 1900s.
 CENTURY_PIVOT = 70
 
-_SHORT_DATE = r"^(\d{1,2})-([a-z]{3})-(\d{2})$"
-_LONG_DATE = r"^([a-z]+) (\d{1,2}), (\d{4})$"
-
-
-def _month_lookup(names: list[str]) -> Column:
-    pairs = []
-    for number, name in enumerate(names, start=1):
-        pairs += [F.lit(name), F.lit(number)]
-    return F.create_map(*pairs)
+# Whole-value shapes: optional surrounding white space, then the date itself.
+_SHORT_DATE = r"^\s*(\d{1,2}-[A-Za-z]{3}-\d{2})\s*$"
+_LONG_DATE_BODY = r"^[^,]*,\s*([A-Za-z]+\s+\d{1,2},\s+\d{4})\s*$"
 
 
 def strip_text(col: Column) -> Column:
@@ -42,51 +36,33 @@ def strip_text(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    """Build a DATE from parts; an impossible day gives NULL."""
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def parse_short_date(col: Column | str) -> Column:
     """Read trimmed ``d-Mmm-yy`` / ``dd-Mmm-yy`` text as a DATE.
 
     The month abbreviation may be in any case.  Years 00-69 map to 20yy and
-    70-99 to 19yy.  Any other shape, or an impossible day, gives NULL.
+    70-99 to 19yy.  Any other shape, or an impossible day, gives NULL.  One
+    anchored regular expression checks the shape; Spark's strict,
+    case-insensitive date parser does the rest.
     """
     col = F.col(col) if isinstance(col, str) else col
-    text = F.lower(strip_text(col))
-    matches = text.rlike(_SHORT_DATE)
-    day = F.regexp_extract(text, _SHORT_DATE, 1).try_cast("int")
-    month = F.try_element_at(_month_lookup(MONTH_ABBREVIATIONS),
-                             F.regexp_extract(text, _SHORT_DATE, 2))
-    yy = F.regexp_extract(text, _SHORT_DATE, 3).try_cast("int")
-    year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
-    return F.when(matches & month.isNotNull(), _iso_date(year, month, day))
-
-
-def _long_date_body(col: Column) -> Column:
-    """The text after the first comma, trimmed, white space runs made one."""
-    after_comma = F.regexp_extract(col, r"(?s)^[^,]*,(.*)$", 1)
-    return F.lower(strip_text(F.regexp_replace(after_comma, r"\s+", " ")))
+    core = F.regexp_extract(col, _SHORT_DATE, 1)
+    parsed = F.try_to_date(core, "d-MMM-yy")
+    # The two-digit pattern reads 00-99 as 2000-2099; move 70-99 back a century.
+    return F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
 
 
 def parse_long_date(col: Column | str) -> Column:
     """Read ``Weekday, Month d, yyyy`` text as a DATE.
 
     Only the part after the first comma is read: an English month name in
-    any case, the day and a four-digit year.  The weekday text is ignored.
-    Any other shape, or an impossible day, gives NULL.
+    any case, the day and a four-digit year, white space runs read as one.
+    The weekday text is ignored.  Any other shape, or an impossible day,
+    gives NULL.
     """
     col = F.col(col) if isinstance(col, str) else col
-    body = _long_date_body(col)
-    matches = F.instr(col, ",") > 0
-    matches = matches & body.rlike(_LONG_DATE)
-    month = F.try_element_at(_month_lookup(MONTH_NAMES),
-                             F.regexp_extract(body, _LONG_DATE, 1))
-    day = F.regexp_extract(body, _LONG_DATE, 2).try_cast("int")
-    year = F.regexp_extract(body, _LONG_DATE, 3).try_cast("int")
-    return F.when(matches & month.isNotNull(), _iso_date(year, month, day))
+    body = F.regexp_extract(col, _LONG_DATE_BODY, 1)
+    single_spaced = F.regexp_replace(body, r"\s+", " ")
+    return F.try_to_date(single_spaced, "MMMM d, yyyy")
 
 
 def weekday_text(col: Column | str) -> Column:
