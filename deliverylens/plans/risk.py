@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.plans.star import Star
+from deliverylens.sources.warehouse import cut_lineage
 
 # Pseudo-count that pulls the late rate of a rarely seen key towards the overall rate.
 SMOOTHING = 20.0
@@ -79,7 +80,7 @@ def late_delivery_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Open order lines with their predicted probability of arriving late."""
     star = Star(spark, root)
     delivered, open_lines = scored_lines(star)
-    fitted = late_risk_model().fit(delivered)
+    fitted = late_risk_model().fit(cut_lineage(delivered))
     scored = fitted.transform(open_lines)
     return scored.select(
         "order_id", "product_id", "customer_id", "agreed_delivery_date",

@@ -60,3 +60,22 @@ def replace_tables(spark: SparkSession, database: str, tables: dict[str, DataFra
         else:
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
     return folders
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's shared checkpoint folder.
+
+    Used before iterative work so that a lost executor costs a re-read of the
+    checkpoint, not a replay of every join that built ``df``.  The folder is
+    the session's ``spark.checkpoint.dir``; when none is configured the
+    DataFrame is returned unchanged and Spark recomputes lost partitions
+    from lineage.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        context.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
