@@ -168,41 +168,49 @@ def daily_delta_function(fields: list[str], integer_fields: set[str], flags: tup
     For each order it merges the batch's rows with the stored version, keeps
     the newest (equal-instant ties merged column by column) and, when that
     changes, emits a retraction of the old contribution and the new one.
+    The work per order is plain Python over a handful of tuples; pandas is
+    touched once on the way in and once on the way out.
     """
-    def clean(v):
-        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-    def newest(rows: pd.DataFrame) -> tuple:
-        latest = rows[rows["load_us"] == rows["load_us"].max()]
+    n_fields = len(fields)
+    load_at = fields.index("load_us")
+    date_at = fields.index("order_placement_date")
+    flag_at = [fields.index(f) for f in flags]
+    integer_at = [i for i, f in enumerate(fields) if f in integer_fields]
+    out_columns = ["order_placement_date", "orders"] + [
+        f"{f}_{part}" for f in flags for part in ("sum", "n")]
+
+    def present(v) -> bool:
+        return v is not None and v == v
+
+    def newest(rows: list[tuple]) -> tuple:
+        latest = max(r[load_at] for r in rows)
+        at_latest = [r for r in rows if r[load_at] == latest]
         merged = []
-        for c in fields:
-            values = [v for v in (clean(x) for x in latest[c]) if v is not None]
-            best = max(values) if values else None
-            merged.append(int(best) if best is not None and c in integer_fields else best)
+        for i in range(n_fields):
+            values = [r[i] for r in at_latest if present(r[i])]
+            merged.append(max(values) if values else None)
+        for i in integer_at:
+            if merged[i] is not None:
+                merged[i] = int(merged[i])
         return tuple(merged)
 
-    def contribution(version: tuple, sign: int) -> dict:
-        row = dict(zip(fields, version))
-        out = {"order_placement_date": row["order_placement_date"], "orders": sign}
-        for f in flags:
-            flag = row[f]
-            out[f"{f}_sum"] = sign * int(flag) if flag is not None else 0
-            out[f"{f}_n"] = sign if flag is not None else 0
-        return out
+    def contribution(version: tuple, sign: int) -> list:
+        row = [version[date_at], sign]
+        for i in flag_at:
+            flag = version[i]
+            row += [sign * flag if flag is not None else 0, sign if flag is not None else 0]
+        return row
 
     def deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        candidates = pd.concat([b[fields] for b in batches], ignore_index=True)
+        rows = [r for b in batches for r in b[fields].itertuples(index=False, name=None)]
         previous = tuple(state.get) if state.exists else None
-        if previous is not None:
-            candidates = pd.concat([candidates, pd.DataFrame([previous], columns=fields)],
-                                   ignore_index=True)
-        current = newest(candidates)
+        current = newest(rows + [previous] if previous is not None else rows)
         if current == previous:
             return
         out = [contribution(previous, -1)] if previous is not None else []
         out.append(contribution(current, 1))
         state.update(current)
-        yield pd.DataFrame(out)
+        yield pd.DataFrame.from_records(out, columns=out_columns)
 
     return deltas
 
