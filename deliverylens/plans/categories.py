@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.metrics import as_pct, pct, pct_hundredths, scaled_ratio
 from deliverylens.plans.star import Star
+from deliverylens.sources.warehouse import cut_lineage
 
 
 def _line_parts(lines: DataFrame, *keys: str) -> DataFrame:
@@ -104,13 +105,17 @@ def category_on_time_extremes(spark: SparkSession, root: str, as_of=None,
     the latest placement date of current lines (a scalar subquery).
     """
     star = Star(spark, root)
-    lines = star.current_lines
-    end = F.lit(as_of).cast("date") if as_of is not None else lines.agg(
+    # Lines and on-time lines per (product, order, placement day): the only
+    # input both the default as_of and the report need, checkpointed once.
+    per_line_day = cut_lineage(star.current_lines.groupBy(
+        "product_id", "order_id", "order_placement_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("on_time").cast("long")).alias("on_time_lines")))
+    end = F.lit(as_of).cast("date") if as_of is not None else per_line_day.agg(
         F.max("order_placement_date")).scalar()
-    recent = lines.where((F.col("order_placement_date") > F.add_months(end, -12))
-                         & (F.col("order_placement_date") <= end))
+    recent = per_line_day.where((F.col("order_placement_date") > F.add_months(end, -12))
+                                & (F.col("order_placement_date") <= end))
     per_product_order = recent.groupBy("product_id", "order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(F.col("on_time").cast("long")).alias("on_time_lines"))
+        F.sum("lines").alias("lines"), F.sum("on_time_lines").alias("on_time_lines"))
     joined = per_product_order.join(star.products.select("product_id", "category"), "product_id")
     per_order = joined.groupBy("category", "order_id").agg(
         F.sum("lines").alias("lines"), F.sum("on_time_lines").alias("on_time_lines"))

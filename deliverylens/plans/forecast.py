@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.dates import sunday_week_start
 from deliverylens.plans.star import Star
+from deliverylens.sources.warehouse import cut_lineage
 
 
-def weekly_category_units(star: Star) -> DataFrame:
-    """Ordered units per (category, week_start) of current lines."""
+def daily_product_units(star: Star) -> DataFrame:
+    """Ordered units per (product, placement day) of current lines."""
     lines = star.current_lines.where(F.col("order_placement_date").isNotNull())
-    per_product = lines.groupBy(
+    return lines.groupBy("product_id", "order_placement_date").agg(F.sum("order_qty").alias("units"))
+
+
+def weekly_category_units(star: Star, daily: DataFrame | None = None) -> DataFrame:
+    """Ordered units per (category, week_start) of current lines."""
+    daily = daily if daily is not None else daily_product_units(star)
+    per_product = daily.groupBy(
         "product_id", sunday_week_start("order_placement_date").alias("week_start")
-    ).agg(F.sum("order_qty").alias("units"))
+    ).agg(F.sum("units").alias("units"))
     joined = per_product.join(star.products.select("product_id", "category"), "product_id")
     return joined.groupBy("category", "week_start").agg(F.sum("units").alias("units"))
 
@@ -31,8 +38,9 @@ def weekly_demand_forecast(spark: SparkSession, root: str, history_weeks: int =
                            horizon_weeks: int = 4) -> DataFrame:
     """Forecast units per category for each of the next ``horizon_weeks`` weeks."""
     star = Star(spark, root)
-    weekly = weekly_category_units(star)
-    last_day = star.current_lines.agg(F.max("order_placement_date")).scalar()
+    daily = cut_lineage(daily_product_units(star))
+    weekly = weekly_category_units(star, daily)
+    last_day = daily.agg(F.max("order_placement_date")).scalar()
     # The last complete week ends on the Saturday on or before the last order day.
     last_week = F.date_sub(sunday_week_start(F.date_add(last_day, 1)), 7)
     offset = (F.datediff(F.col("week_start"), last_week) / 7).cast("long")

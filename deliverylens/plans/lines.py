@@ -10,6 +10,7 @@ from deliverylens.operators.calendar import build_calendar as calendar_from
 from deliverylens.operators.current import derive_line_flags as flags_of
 from deliverylens.operators.rollup import order_totals
 from deliverylens.plans.star import Star
+from deliverylens.sources.warehouse import cut_lineage
 
 
 def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -63,19 +64,21 @@ def customers_above_average_quantity(spark: SparkSession, root: str) -> DataFram
     ``total * count > sum`` against a one-row scalar subquery.
     """
     lines = Star(spark, root).current_lines
-    overall = lines.agg(F.sum("order_qty").cast("decimal(38,0)").alias("s"),
-                        F.count("order_qty").cast("decimal(38,0)").alias("n"))
+    per_customer = cut_lineage(lines.groupBy("customer_id").agg(
+        F.sum("order_qty").alias("total_quantity"), F.count("order_qty").alias("quantities")))
+    overall = per_customer.agg(F.sum("total_quantity").cast("decimal(38,0)").alias("s"),
+                               F.sum("quantities").cast("decimal(38,0)").alias("n"))
     mean_parts = overall.select(F.struct("s", "n")).scalar()
     s, n = mean_parts.getField("s"), mean_parts.getField("n")
-    per_customer = lines.groupBy("customer_id").agg(F.sum("order_qty").alias("total_quantity"))
     return per_customer.where(
-        (n > 0) & (F.col("total_quantity").cast("decimal(38,0)") * n > s))
+        (n > 0) & (F.col("total_quantity").cast("decimal(38,0)") * n > s)
+    ).select("customer_id", "total_quantity")
 
 
 def customers_with_large_orders(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, the orders whose unit total exceeds the mean order total."""
     star = Star(spark, root)
-    orders = order_totals(star.current_lines)
+    orders = cut_lineage(order_totals(star.current_lines))
     overall = orders.agg(F.sum("order_units").cast("decimal(38,0)").alias("s"),
                          F.count("order_units").cast("decimal(38,0)").alias("n"))
     mean_parts = overall.select(F.struct("s", "n")).scalar()
