@@ -8,7 +8,8 @@ aggregates, so each is one small table per key), the promised lead time in
 days, the placement weekday and the log of the ordered quantity.  A
 logistic regression (Spark MLlib, distributed L-BFGS) is fitted on the
 delivered lines and scores every open line (no actual date yet) with a
-lateness probability.
+lateness probability.  The feature table is checkpointed once, so the
+iterative fit and the scoring never replay version resolution.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def scored_lines(star: Star) -> tuple[DataFrame, DataFrame]:
     cities = star.customers.select("customer_id", "city").dropDuplicates(["customer_id"])
     lines = (star.current_lines.join(products, "product_id", "left")
              .join(cities, "customer_id", "left"))
-    lines = _features(lines)
+    # Every later step (prior, encodings, training, scoring) reads this table.
+    lines = cut_lineage(_features(lines))
     delivered = lines.where(
         F.col("actual_delivery_date").isNotNull() & F.col("agreed_delivery_date").isNotNull()
     ).withColumn("late", (F.col("actual_delivery_date") > F.col("agreed_delivery_date")).cast("int"))
@@ -80,7 +82,7 @@ def late_delivery_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Open order lines with their predicted probability of arriving late."""
     star = Star(spark, root)
     delivered, open_lines = scored_lines(star)
-    fitted = late_risk_model().fit(cut_lineage(delivered))
+    fitted = late_risk_model().fit(delivered)
     scored = fitted.transform(open_lines)
     return scored.select(
         "order_id", "product_id", "customer_id", "agreed_delivery_date",

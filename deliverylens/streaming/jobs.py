@@ -35,7 +35,7 @@ from deliverylens.operators.cleaning import clean_order_lines
 from deliverylens.operators.current import line_flags
 from deliverylens.operators.quality import order_line_failures, with_reason
 from deliverylens.plans.rates import FLAGS, rate
-from deliverylens.sources.schemas import RAW_SCHEMAS
+from deliverylens.sources.schemas import CLEAN_ORDER_LINES, RAW_SCHEMAS
 from deliverylens.sources.warehouse import new_run_folder
 
 # ---------------------------------------------------------------- sources
@@ -56,6 +56,16 @@ def feed_stream(spark: SparkSession, path: str, table: str, file_glob: str | Non
     return reader.parquet(path)
 
 
+def prepare_output(spark: SparkSession, path: str, schema) -> None:
+    """Create ``path`` as an empty dataset of ``schema`` so readers never miss it.
+
+    A stream that finds no input runs no micro-batch and writes nothing;
+    the empty dataset keeps its table readable.  Readers of a file-sink
+    folder follow the sink's log and ignore this file once batches exist.
+    """
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -75,6 +85,7 @@ def ingest_order_lines(stream: DataFrame, output: str, available_now: bool = Tru
     failing = with_reason(stream, order_line_failures(stream)).where(F.col("reason").isNotNull())
     queries = []
     for name, df in (("lines", lines), ("quarantine", failing)):
+        prepare_output(stream.sparkSession, f"{output}/{name}", df.schema)
         writer = (df.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{output}/_checkpoints/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer
@@ -100,9 +111,12 @@ def upsert_changes(stream: DataFrame, keys: list[str], output: str, available_no
     values = [c for c in stream.columns if c not in keys]
     current = stream.groupBy(*keys).agg(*_newest_per_column(keys, values))
     current = current.select(*_unpack(keys, values))
+    prepare_output(stream.sparkSession, f"{output}/changes",
+                   current.withColumn("batch_id", F.lit(0).cast("long")).schema)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output}/changes")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            f"{output}/changes")
 
     writer = (current.writeStream.outputMode("update").foreachBatch(append_batch)
               .option("checkpointLocation", f"{output}/_checkpoints/upsert"))
@@ -220,7 +234,9 @@ def daily_levels_stream(orders: DataFrame, output: str, available_now: bool = Tr
     keyed = orders.select("order_id", F.unix_micros("load_ts").alias("load_us"), "customer_id",
                           "order_placement_date", "on_time", "in_full", "otif")
     deltas = keyed.groupBy("order_id").applyInPandasWithState(
-        daily_delta_function(_STATE_FIELDS, _INTEGER_FIELDS, FLAGS), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        daily_delta_function(_STATE_FIELDS, _INTEGER_FIELDS, FLAGS), DELTA_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+    prepare_output(orders.sparkSession, f"{output}/deltas", deltas.schema)
     writer = (deltas.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{output}/_checkpoints/daily"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -229,7 +245,7 @@ def daily_levels_stream(orders: DataFrame, output: str, available_now: bool = Tr
 
 def daily_levels_table(spark: SparkSession, output: str) -> DataFrame:
     """Daily service levels from the accumulated deltas."""
-    deltas = spark.read.parquet(f"{output}/deltas")
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{output}/deltas")
     sums = [F.sum(c).alias(c) for c in deltas.columns if c != "order_placement_date"]
     days = deltas.groupBy("order_placement_date").agg(*sums).where(F.col("orders") > 0)
     return days.select(
@@ -256,9 +272,12 @@ def alert_stream(stream: DataFrame, output: str, available_now: bool = True) ->
     alerts = alerting_rows(stream).groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"), F.max("days_late").alias("max_days_late"),
         F.min("load_ts").alias("first_alert_ts"))
+    prepare_output(stream.sparkSession, f"{output}/changes",
+                   alerts.withColumn("batch_id", F.lit(0).cast("long")).schema)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output}/changes")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            f"{output}/changes")
 
     writer = (alerts.writeStream.outputMode("update").foreachBatch(append_batch)
               .option("checkpointLocation", f"{output}/_checkpoints/alerts"))
@@ -284,7 +303,7 @@ def stream_ingest_order_lines(spark: SparkSession, root: str, output: str | None
     """Stream the line extracts into a clean line table plus a quarantine table."""
     output = _output(spark, "order_lines", output)
     ingest_order_lines(feed_stream(spark, root, "fact_order_lines", "fact_order_lines.parquet"), output)
-    return spark.read.parquet(f"{output}/lines")
+    return spark.read.schema(CLEAN_ORDER_LINES).parquet(f"{output}/lines")
 
 
 def stream_upsert_order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
