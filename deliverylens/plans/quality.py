@@ -95,11 +95,12 @@ def key_audit(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Repeats and superseded versions in the landed order lines.
 
-    All levels group on supersets of ``order_id`` after one hash exchange on
-    it: identical rows, then (key, load_ts) versions, then keys.
+    All levels group on supersets of (order_id, product_id) after one hash
+    exchange on that pair: identical rows, then (key, load_ts) versions, then
+    keys.  Unkeyed rows spread by whichever half of the key they still have.
     """
     lines = RawTables(spark, root).fact_order_lines
-    by_order = lines.repartition("order_id")
+    by_order = lines.repartition("order_id", "product_id")
     identical = by_order.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
     versions = identical.groupBy("order_id", "product_id", "load_ts").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
