@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.metrics import pct
+from deliverylens.functions.metrics import pct, rounded_ratio
 from deliverylens.operators.calendar import build_calendar as calendar_from
 from deliverylens.operators.current import derive_line_flags as flags_of
 from deliverylens.operators.rollup import order_totals
@@ -97,3 +97,27 @@ def product_unit_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     return per_product.select(
         "product_id", "lines", "ordered_units", "delivered_units",
         pct("delivered_units", "ordered_units").alias("unit_fill_pct"))
+
+
+def lead_time_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Promised lead time and punctuality of current lines per customer city.
+
+    ``mean_lead_days`` is the mean of agreed minus placement date over lines
+    with both dates, rounded to two places; ``late_lines`` counts delivered
+    lines that arrived after the agreed date.  Lines are reduced per customer
+    before the join to the customer table.
+    """
+    star = Star(spark, root)
+    lead = F.datediff("agreed_delivery_date", "order_placement_date")
+    late = F.col("actual_delivery_date") > F.col("agreed_delivery_date")
+    per_customer = star.current_lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(lead).alias("lead_sum"), F.count(lead).alias("lead_n"),
+        F.sum(F.col("on_time").cast("long")).alias("on_time_lines"),
+        F.count(F.when(late, 1)).alias("late_lines"))
+    joined = per_customer.join(star.customers.select("customer_id", "city"), "customer_id")
+    per_city = joined.groupBy("city").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "lead_sum", "lead_n", "on_time_lines", "late_lines")])
+    return per_city.select(
+        "city", "lines", rounded_ratio("lead_sum", "lead_n").alias("mean_lead_days"),
+        pct("on_time_lines", "lines").alias("on_time_pct"), "late_lines")

@@ -162,3 +162,13 @@ LATE_LINE_ALERTS = f"""WITH alerting AS (
 SELECT order_id, max(customer_id) AS customer_id, max(days_late) AS max_days_late,
        {utc('min(load_ts)')} AS first_alert_ts
 FROM alerting WHERE days_late > 0 GROUP BY order_id"""
+
+LEAD_TIME_BY_CITY = f"""WITH {CURRENT_LINES_CTE}
+SELECT c.city, count(*) AS lines,
+       CAST({hundredths_sql('sum(l.agreed_delivery_date - l.order_placement_date)',
+                            'count(l.agreed_delivery_date - l.order_placement_date)', 100)} AS DOUBLE) / 100.0
+         AS mean_lead_days,
+       {pct_sql('sum(l.on_time)', 'count(*)')} AS on_time_pct,
+       count(*) FILTER (WHERE l.actual_delivery_date > l.agreed_delivery_date) AS late_lines
+FROM current_lines l JOIN dim_customers c ON l.customer_id = c.customer_id
+GROUP BY c.city"""

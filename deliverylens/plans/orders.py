@@ -241,3 +241,35 @@ __all__ = [
     "overall_otif", "sampled_service_levels", "service_levels", "service_levels_daily",
     "weekend_vs_weekday", "weekly_otif_trend", "worst_in_full_month",
 ]
+
+
+def target_attainment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month (years apart), the share of customers meeting each of their targets.
+
+    Each customer-month is scored against every distinct target row of the
+    customer: a target is met when the rounded monthly rate is at least the
+    target.  ``scored`` counts customer-month-target combinations with a
+    rate and a target; the three shares are percentages of those.
+    """
+    star = Star(spark, root)
+    orders = star.current_orders.where(F.col("order_placement_date").isNotNull())
+    monthly = orders.groupBy(
+        F.trunc("order_placement_date", "month").alias("month_start"), "customer_id"
+    ).agg(*flag_parts())
+    targets = star.targets.select(
+        "customer_id", "ontime_target_pct", "infull_target_pct", "otif_target_pct").distinct()
+    scored = monthly.join(targets, "customer_id")
+    pairs = (("on_time", "ontime_target_pct"), ("in_full", "infull_target_pct"),
+             ("otif", "otif_target_pct"))
+    aggs = [F.count(F.lit(1)).alias("scored")]
+    for flag, target in pairs:
+        judged = rate_hundredths(flag).isNotNull() & F.col(target).isNotNull()
+        met = judged & (rate_hundredths(flag) >= F.col(target) * 100)
+        aggs += [F.count(F.when(met, 1)).alias(f"{flag}_met"),
+                 F.count(F.when(judged, 1)).alias(f"{flag}_judged")]
+    per_month = scored.groupBy("month_start").agg(*aggs)
+    return per_month.select(
+        "month_start", "scored",
+        pct("on_time_met", "on_time_judged").alias("ot_met_pct"),
+        pct("in_full_met", "in_full_judged").alias("if_met_pct"),
+        pct("otif_met", "otif_judged").alias("otif_met_pct"))

@@ -97,3 +97,22 @@ per_customer AS (
 SELECT city, customer_id, total_orders, CAST(h AS DOUBLE) / 100.0 AS otif_pct,
        CAST(rank() OVER (PARTITION BY city ORDER BY h DESC NULLS LAST) AS INTEGER) AS city_rank
 FROM per_customer"""
+
+TARGET_ATTAINMENT_TREND = f"""WITH {CURRENT_ORDERS_CTE},
+monthly AS (
+  SELECT CAST(date_trunc('month', order_placement_date) AS DATE) AS month_start, customer_id,
+         {hundredths_sql('sum(on_time)', 'count(on_time)')} AS ot_h,
+         {hundredths_sql('sum(in_full)', 'count(in_full)')} AS if_h,
+         {hundredths_sql('sum(otif)', 'count(otif)')} AS otif_h
+  FROM current_orders WHERE order_placement_date IS NOT NULL GROUP BY 1, 2),
+targets AS (SELECT DISTINCT customer_id, ontime_target_pct, infull_target_pct, otif_target_pct
+            FROM dim_targets_orders),
+scored AS (SELECT * FROM monthly m JOIN targets t USING (customer_id))
+SELECT month_start, count(*) AS scored,
+       {pct_sql('count(*) FILTER (WHERE ot_h >= 100 * ontime_target_pct)',
+                'count(*) FILTER (WHERE ot_h IS NOT NULL AND ontime_target_pct IS NOT NULL)')} AS ot_met_pct,
+       {pct_sql('count(*) FILTER (WHERE if_h >= 100 * infull_target_pct)',
+                'count(*) FILTER (WHERE if_h IS NOT NULL AND infull_target_pct IS NOT NULL)')} AS if_met_pct,
+       {pct_sql('count(*) FILTER (WHERE otif_h >= 100 * otif_target_pct)',
+                'count(*) FILTER (WHERE otif_h IS NOT NULL AND otif_target_pct IS NOT NULL)')} AS otif_met_pct
+FROM scored GROUP BY month_start"""

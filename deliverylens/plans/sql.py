@@ -27,6 +27,7 @@ def oracle_queries() -> dict[str, str]:
         "monthly_service_levels": orders_sql.MONTHLY_SERVICE_LEVELS,
         "weekly_otif_trend": orders_sql.WEEKLY_OTIF_TREND,
         "customer_otif_rank_in_city": orders_sql.CUSTOMER_OTIF_RANK_IN_CITY,
+        "target_attainment_trend": orders_sql.TARGET_ATTAINMENT_TREND,
         "on_time_target_gap": targets_sql.ON_TIME_TARGET_GAP,
         "customers_exceeding_target": targets_sql.CUSTOMERS_EXCEEDING_TARGET,
         "customers_below_both_targets": targets_sql.CUSTOMERS_BELOW_BOTH_TARGETS,
@@ -42,6 +43,7 @@ def oracle_queries() -> dict[str, str]:
         "customers_above_average_quantity": lines_sql.CUSTOMERS_ABOVE_AVERAGE_QUANTITY,
         "customers_with_large_orders": lines_sql.CUSTOMERS_WITH_LARGE_ORDERS,
         "product_unit_fill_rate": lines_sql.PRODUCT_UNIT_FILL_RATE,
+        "lead_time_by_city": lines_sql.LEAD_TIME_BY_CITY,
         "products_per_category": lines_sql.PRODUCTS_PER_CATEGORY,
         "otif_by_category": lines_sql.OTIF_BY_CATEGORY,
         "on_time_by_category": lines_sql.ON_TIME_BY_CATEGORY,
