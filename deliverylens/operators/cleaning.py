@@ -27,6 +27,20 @@ def _checked_date(text: F.Column, what: str) -> F.Column:
                   ).otherwise(parsed)
 
 
+def bound_string(df: DataFrame, col: str, max_len: int) -> DataFrame:
+    """Fail the job if any value of ``col`` is longer than ``max_len`` characters.
+
+    The check runs inside the projection (``raise_error``), so it costs no
+    extra scan and fires before anything downstream is written.
+    """
+    value = F.col(col)
+    checked = F.when(
+        F.length(value) > max_len,
+        F.raise_error(F.concat(F.lit(f"{col} longer than {max_len} characters: "), value)),
+    ).otherwise(value)
+    return df.withColumn(col, checked.cast("string"))
+
+
 def clean_calendar(dim_date: DataFrame) -> DataFrame:
     """Typed calendar: ``calendar_date``, ``month`` (1..12), ``week_no``.
 
@@ -34,15 +48,11 @@ def clean_calendar(dim_date: DataFrame) -> DataFrame:
     as the source model defines it.  The job fails if a date cannot be read
     or a week label is wider than five characters.
     """
-    week = F.col("week_no")
-    checked_week = F.when(
-        F.length(week) > WEEK_LABEL_MAX_LENGTH,
-        F.raise_error(F.concat(F.lit("week_no longer than 5 characters: "), week)),
-    ).otherwise(week)
-    return dim_date.select(
+    bounded = bound_string(dim_date, "week_no", WEEK_LABEL_MAX_LENGTH)
+    return bounded.select(
         _checked_date(F.col("date"), "date").alias("calendar_date"),
         F.month(_checked_date(F.col("mmm_yy"), "mmm_yy")).alias("month"),
-        checked_week.cast("string").alias("week_no"),
+        "week_no",
     )
 
 

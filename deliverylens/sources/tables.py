@@ -32,12 +32,16 @@ def repair_header(name: str) -> str:
     return HEADER_ALIASES.get(name.strip(), name)
 
 
+def repair_headers(df: DataFrame) -> DataFrame:
+    """Rename columns that carry a byte order mark or an alias spelling."""
+    renames = {c: repair_header(c) for c in df.columns if repair_header(c) != c}
+    return df.withColumnsRenamed(renames) if renames else df
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Rename header variants and check ``df`` against the declared schema."""
     declared: T.StructType = RAW_SCHEMAS[name]
-    renames = {c: repair_header(c) for c in df.columns if repair_header(c) != c}
-    if renames:
-        df = df.withColumnsRenamed(renames)
+    df = repair_headers(df)
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -59,6 +63,11 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
+def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows and declared columns of one source table (an inspection scan)."""
+    return read_raw(spark, root, name)
+
+
 class RawTables:
     """The six raw tables of one source folder, read lazily on first use."""
 

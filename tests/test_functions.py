@@ -127,3 +127,18 @@ def test_standard_label_is_idempotent(spark):
     once = df.select(standard_label("v").alias("v"))
     twice = once.select(standard_label("v").alias("v"))
     assert once.first()["v"] == twice.first()["v"] == "Mixed Case Label"
+
+
+def test_bound_string_fails_on_long_values(spark):
+    from deliverylens.operators.cleaning import bound_string
+    ok = spark.createDataFrame([("W 10",), ("W 54",)], "week_no string")
+    assert [r.week_no for r in bound_string(ok, "week_no", 5).collect()] == ["W 10", "W 54"]
+    bad = spark.createDataFrame([("W 10",), ("W 123456",)], "week_no string")
+    with pytest.raises(Exception, match="longer than 5"):
+        bound_string(bad, "week_no", 5).collect()
+
+
+def test_repair_headers_drops_byte_order_marks_and_aliases(spark):
+    from deliverylens.sources.tables import repair_headers
+    df = spark.createDataFrame([(1, 2)], "`ï»¿customer_id` long, `ontime_target%` int")
+    assert repair_headers(df).columns == ["customer_id", "ontime_target_pct"]
