@@ -17,18 +17,15 @@ Sinks and delivery guarantees:
   is replayed after a failure appends identical rows, which the per-key read
   absorbs, so no key is ever lost or doubled;
 * daily service levels retract an order's old contribution and add its new
-  one when a newer version lands (``applyInPandasWithState`` per order), so
-  a re-sent order moves from its old day to its new one.
+  one when a newer version lands, so a re-sent order moves from its old day
+  to its new one.  The versions live in the JVM state store; the retraction
+  is computed per micro-batch with window and aggregate expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deliverylens.functions.dates import parse_long_date, parse_short_date
 from deliverylens.operators.cleaning import clean_order_lines
@@ -168,86 +165,88 @@ def with_line_flags(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- daily service levels
 
+DELTA_COLUMNS = ["order_placement_date", "orders", "on_time_sum", "on_time_n", "in_full_sum",
+                 "in_full_n", "otif_sum", "otif_n"]
 DELTA_SCHEMA = ("order_placement_date date, orders long, on_time_sum long, on_time_n long, "
-                "in_full_sum long, in_full_n long, otif_sum long, otif_n long")
-STATE_SCHEMA = ("load_us long, customer_id long, order_placement_date date, "
-                "on_time int, in_full int, otif int")
-_STATE_FIELDS = ["load_us", "customer_id", "order_placement_date", "on_time", "in_full", "otif"]
-_INTEGER_FIELDS = {"load_us", "customer_id", "on_time", "in_full", "otif"}
+                "in_full_sum long, in_full_n long, otif_sum long, otif_n long, batch_id long")
+_VERSION_FIELDS = ["order_placement_date", *FLAGS]
+
+
+def _contribution(prefix: str, sign: int) -> list[Column]:
+    """An order version's share of its day: one order and its non-null flags."""
+    cols = [F.col(f"{prefix}order_placement_date").alias("order_placement_date"),
+            F.lit(sign).cast("long").alias("orders")]
+    for f in FLAGS:
+        flag = F.col(f"{prefix}{f}")
+        cols += [(F.coalesce(flag, F.lit(0)) * sign).cast("long").alias(f"{f}_sum"),
+                 F.when(flag.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(f"{f}_n")]
+    return cols
+
+
+def order_deltas(landed: DataFrame) -> DataFrame:
+    """Per-day changes caused by the orders updated in one micro-batch.
+
+    ``landed`` holds, per updated order, every version landed so far, each
+    stamped with the time of the micro-batch that brought it.  The current
+    version is the newest of all (equal instants merged column by column);
+    the previous one is the newest among versions from earlier micro-batches.
+    An order whose day and flags did not change contributes nothing;
+    otherwise its previous contribution is retracted and the current added.
+    """
+    rows = landed.select("order_id", F.explode("versions").alias("v")).select("order_id", "v.*")
+    by_order = Window.partitionBy("order_id")
+    earlier = F.col("batch_ts") < F.max("batch_ts").over(by_order)
+    rows = rows.select(
+        "*", earlier.alias("earlier"),
+        F.max("load_us").over(by_order).alias("newest_all"),
+        F.max(F.when(earlier, F.col("load_us"))).over(by_order).alias("newest_earlier"))
+    at_newest = F.col("load_us") == F.col("newest_all")
+    at_earlier_newest = F.col("earlier") & (F.col("load_us") == F.col("newest_earlier"))
+    versions = rows.groupBy("order_id").agg(
+        F.max(F.col("earlier").cast("int")).alias("seen_before"),
+        *[F.max(F.when(at_newest, F.col(c))).alias(f"cur_{c}") for c in _VERSION_FIELDS],
+        *[F.max(F.when(at_earlier_newest, F.col(c))).alias(f"prev_{c}") for c in _VERSION_FIELDS])
+    unchanged = F.lit(True)
+    for c in _VERSION_FIELDS:
+        unchanged = unchanged & F.col(f"cur_{c}").eqNullSafe(F.col(f"prev_{c}"))
+    changed = versions.where(~((F.col("seen_before") == 1) & unchanged))
+    added = changed.select(*_contribution("cur_", 1))
+    retracted = changed.where(F.col("seen_before") == 1).select(*_contribution("prev_", -1))
+    per_day = added.unionByName(retracted).groupBy("order_placement_date").agg(
+        *[F.sum(c).alias(c) for c in DELTA_COLUMNS[1:]])
+    return per_day.select(*DELTA_COLUMNS)
 
 
-def daily_delta_function(fields: list[str], integer_fields: set[str], flags: tuple[str, ...]):
-    """Build the per-order state function (self-contained, so it ships by value).
+def daily_levels_stream(orders: DataFrame, output: str, available_now: bool = True) -> None:
+    """Append per-day deltas of the daily service levels, one set per micro-batch.
 
-    For each order it merges the batch's rows with the stored version, keeps
-    the newest (equal-instant ties merged column by column) and, when that
-    changes, emits a retraction of the old contribution and the new one.
-    The work per order is plain Python over a handful of tuples; pandas is
-    touched once on the way in and once on the way out.
+    The state store keeps every landed version of every order, stamped with
+    its micro-batch time (``current_timestamp()`` is the micro-batch's trigger
+    time in a stream and is logged, so a replayed batch sees the same value).
+    A replayed batch appends the same rows again; readers drop the repeats.
     """
-    n_fields = len(fields)
-    load_at = fields.index("load_us")
-    date_at = fields.index("order_placement_date")
-    flag_at = [fields.index(f) for f in flags]
-    integer_at = [i for i, f in enumerate(fields) if f in integer_fields]
-    out_columns = ["order_placement_date", "orders"] + [
-        f"{f}_{part}" for f in flags for part in ("sum", "n")]
-
-    def present(v) -> bool:
-        return v is not None and v == v
-
-    def newest(rows: list[tuple]) -> tuple:
-        latest = max(r[load_at] for r in rows)
-        at_latest = [r for r in rows if r[load_at] == latest]
-        merged = []
-        for i in range(n_fields):
-            values = [r[i] for r in at_latest if present(r[i])]
-            merged.append(max(values) if values else None)
-        for i in integer_at:
-            if merged[i] is not None:
-                merged[i] = int(merged[i])
-        return tuple(merged)
-
-    def contribution(version: tuple, sign: int) -> list:
-        row = [version[date_at], sign]
-        for i in flag_at:
-            flag = version[i]
-            row += [sign * flag if flag is not None else 0, sign if flag is not None else 0]
-        return row
-
-    def deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = [r for b in batches for r in b[fields].itertuples(index=False, name=None)]
-        previous = tuple(state.get) if state.exists else None
-        current = newest(rows + [previous] if previous is not None else rows)
-        if current == previous:
-            return
-        out = [contribution(previous, -1)] if previous is not None else []
-        out.append(contribution(current, 1))
-        state.update(current)
-        yield pd.DataFrame.from_records(out, columns=out_columns)
-
-    return deltas
+    spark = orders.sparkSession
+    stamped = orders.select("order_id", F.struct(
+        F.current_timestamp().alias("batch_ts"), F.unix_micros("load_ts").alias("load_us"),
+        *[F.col(c) for c in _VERSION_FIELDS]).alias("v"))
+    landed = stamped.groupBy("order_id").agg(F.collect_set("v").alias("versions"))
+    prepare_output(spark, f"{output}/deltas", DELTA_SCHEMA)
 
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        order_deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "append").parquet(f"{output}/deltas")
 
-def daily_levels_stream(orders: DataFrame, output: str, available_now: bool = True) -> None:
-    """Append per-order deltas of the daily service levels (exactly-once file sink)."""
-    keyed = orders.select("order_id", F.unix_micros("load_ts").alias("load_us"), "customer_id",
-                          "order_placement_date", "on_time", "in_full", "otif")
-    deltas = keyed.groupBy("order_id").applyInPandasWithState(
-        daily_delta_function(_STATE_FIELDS, _INTEGER_FIELDS, FLAGS), DELTA_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    prepare_output(orders.sparkSession, f"{output}/deltas", deltas.schema)
-    writer = (deltas.writeStream.format("parquet").outputMode("append")
+    writer = (landed.writeStream.outputMode("update").foreachBatch(append_batch)
               .option("checkpointLocation", f"{output}/_checkpoints/daily"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    _run(writer.start(f"{output}/deltas"))
+    _run(writer.start())
 
 
 def daily_levels_table(spark: SparkSession, output: str) -> DataFrame:
-    """Daily service levels from the accumulated deltas."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{output}/deltas")
-    sums = [F.sum(c).alias(c) for c in deltas.columns if c != "order_placement_date"]
-    days = deltas.groupBy("order_placement_date").agg(*sums).where(F.col("orders") > 0)
+    """Daily service levels from the accumulated deltas (replayed batches counted once)."""
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{output}/deltas").distinct()
+    days = deltas.groupBy("order_placement_date").agg(
+        *[F.sum(c).alias(c) for c in DELTA_COLUMNS[1:]]).where(F.col("orders") > 0)
     return days.select(
         "order_placement_date", F.col("orders").alias("total_orders"),
         rate("on_time").alias("ot_pct"), rate("in_full").alias("if_pct"), rate("otif").alias("otif_pct"))

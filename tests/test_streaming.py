@@ -106,3 +106,30 @@ def test_alerts_restart(spark, scratch, source):
         F.min("load_ts").alias("first_alert_ts"))
     _same(got, expected)
     assert got.count() == got.select("order_id").distinct().count()
+
+
+def test_replayed_batch_is_counted_once(spark, scratch, source):
+    output = f"{scratch}/daily_replay"
+    stream = streams.typed_orders(streams.feed_stream(
+        spark, source, "fact_orders_aggregate", "fact_orders_aggregate.parquet"))
+    streams.daily_levels_stream(stream, output)
+    before = sorted(streams.daily_levels_table(spark, output).collect())
+    deltas = spark.read.schema(streams.DELTA_SCHEMA).parquet(f"{output}/deltas")
+    first = deltas.agg(F.min("batch_id")).first()[0]
+    # Simulate the sink re-running the first micro-batch after a failure.
+    deltas.where(F.col("batch_id") == first).write.mode("append").parquet(f"{output}/deltas")
+    assert sorted(streams.daily_levels_table(spark, output).collect()) == before
+
+
+def test_order_moving_day_is_retracted(spark):
+    import datetime as dt
+    # Invented versions of two orders: O1 re-sent with a new day and flags, O2 re-sent unchanged.
+    b1, b2 = dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 2, 0, 0)
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 5)
+    rows = [("O1", [(b1, 10, d1, 0, 0, 0), (b2, 20, d2, 1, 1, 1)]),
+            ("O2", [(b1, 10, d1, 1, 0, 0), (b2, 20, d1, 1, 0, 0)])]
+    schema = ("order_id string, versions array<struct<batch_ts:timestamp, load_us:long, "
+              "order_placement_date:date, on_time:int, in_full:int, otif:int>>")
+    deltas = {r.order_placement_date: r for r in streams.order_deltas(spark.createDataFrame(rows, schema)).collect()}
+    assert (deltas[d1].orders, deltas[d1].on_time_sum, deltas[d1].on_time_n) == (-1, 0, -1)
+    assert (deltas[d2].orders, deltas[d2].on_time_sum, deltas[d2].otif_sum) == (1, 1, 1)
