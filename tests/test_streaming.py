@@ -113,12 +113,14 @@ def test_replayed_batch_is_counted_once(spark, scratch, source):
     stream = streams.typed_orders(streams.feed_stream(
         spark, source, "fact_orders_aggregate", "fact_orders_aggregate.parquet"))
     streams.daily_levels_stream(stream, output)
-    before = sorted(streams.daily_levels_table(spark, output).collect())
+    before = streams.daily_levels_table(spark, output)
+    before_rows = spark_rows(before)
     deltas = spark.read.schema(streams.DELTA_SCHEMA).parquet(f"{output}/deltas")
     first = deltas.agg(F.min("batch_id")).first()[0]
     # Simulate the sink re-running the first micro-batch after a failure.
     deltas.where(F.col("batch_id") == first).write.mode("append").parquet(f"{output}/deltas")
-    assert sorted(streams.daily_levels_table(spark, output).collect()) == before
+    extra, missing = multiset_diff(spark_rows(streams.daily_levels_table(spark, output)), before_rows)
+    assert not extra and not missing
 
 
 def test_order_moving_day_is_retracted(spark):
