@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -69,7 +70,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint, not a replay of every join that built ``df``.  The folder is
     the session's ``spark.checkpoint.dir``; when none is configured the
     DataFrame is returned unchanged and Spark recomputes lost partitions
-    from lineage.
+    from lineage.  The input is persisted while the checkpoint is written, as
+    writing a reliable checkpoint otherwise computes its input a second time.
     """
     spark = df.sparkSession
     context = spark.sparkContext
@@ -78,4 +80,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         if not configured:
             return df
         context.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
