@@ -7,19 +7,21 @@ landing months late.  The current version of a key is the one with the latest
 its greatest non-null value.  The result is a pure function of the set of
 landed rows, so any arrival order or batching gives the same table.
 
-Plan shape (one shuffle of the fact table):
-
-* dates are parsed and flags derived *before* the shuffle, so the exchange
-  carries 4-byte dates instead of long strings;
-* the rows are hash-partitioned by ``order_id`` once; the window that finds
-  the latest ``load_ts`` per key, the aggregate that merges ties and any later
-  roll-up to orders (grouped by ``order_id``) all reuse that partitioning.
-  No key is hot: an order has at most a few hundred lines.
+Plan shape (two aggregations, each combined map-side before its shuffle):
+
+* dates are parsed *before* any shuffle, so exchanges carry 4-byte dates
+  instead of long strings;
+* first, rows are grouped by (key, load_ts): exact repeats and differing rows
+  of the same instant merge column by column in the map-side partial
+  aggregate, so a flood of copies never reaches one task;
+* then the newest instant per key is picked with ``max(struct(load_ts, ...))``;
+  its partial aggregate sends at most one row per key from every map task,
+  so even a key holding a large share of all versions arrives pre-reduced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylens.functions.dates import parse_long_date, parse_short_date
@@ -54,18 +56,14 @@ def derive_line_flags(fact_order_lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame, keys: list[str], partition_by: list[str]) -> DataFrame:
-    """Keep the latest ``load_ts`` per key, merging ties column by column.
-
-    ``partition_by`` must be a subset of ``keys``; rows are shuffled once on
-    it and every later step reuses that partitioning.
-    """
-    values = [c for c in rows.columns if c not in keys]
-    shuffled = rows.repartition(*partition_by)
-    newest = F.max("load_ts").over(Window.partitionBy(*keys))
-    at_newest = shuffled.withColumn("_newest", newest).where(F.col("load_ts") == F.col("_newest"))
-    merged = at_newest.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
-    return merged.select(*rows.columns)
+def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the newest ``load_ts`` per key, merging equal-instant rows column by column."""
+    values = [c for c in rows.columns if c not in keys and c != "load_ts"]
+    instants = rows.groupBy(*keys, "load_ts").agg(*[F.max(c).alias(c) for c in values])
+    newest = instants.groupBy(*keys).agg(F.max(F.struct("load_ts", *values)).alias("_newest"))
+    return newest.select(
+        *keys, *[F.col(f"_newest.{c}").alias(c) for c in ["load_ts", *values]]
+    ).select(*rows.columns)
 
 
 def current_order_lines(fact_order_lines: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def current_order_lines(fact_order_lines: DataFrame) -> DataFrame:
         parse_long_date("actual_delivery_date").alias("actual_delivery_date"),
         "order_qty", "delivery_qty", "load_ts",
     )
-    current = latest_versions(typed, ["order_id", "product_id"], ["order_id"])
+    current = latest_versions(typed, ["order_id", "product_id"])
     flags = line_flags(F.col("actual_delivery_date"), F.col("agreed_delivery_date"),
                        F.col("delivery_qty"), F.col("order_qty"))
     return current.select(
@@ -105,4 +103,4 @@ def current_orders(fact_orders_aggregate: DataFrame) -> DataFrame:
         parse_short_date("order_placement_date").alias("order_placement_date"),
         "on_time", "in_full", "otif", "load_ts",
     )
-    return latest_versions(typed, ["order_id"], ["order_id"])
+    return latest_versions(typed, ["order_id"])

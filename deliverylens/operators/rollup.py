@@ -10,8 +10,9 @@ def rollup_orders(current_lines: DataFrame) -> DataFrame:
     """One row per order: on time, in full or OTIF only if every line is.
 
     ``customer_id`` is the greatest non-null id of its lines and the placement
-    date the earliest; ``line_count`` counts current lines.  Current lines are
-    already hash-partitioned by ``order_id``, so this aggregate adds no shuffle.
+    date the earliest; ``line_count`` counts current lines.  The aggregate is
+    combined per map task first, so the shuffle carries one row per order and
+    task.
     """
     return current_lines.groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"),

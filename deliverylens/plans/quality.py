@@ -95,13 +95,12 @@ def key_audit(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Repeats and superseded versions in the landed order lines.
 
-    All levels group on supersets of (order_id, product_id) after one hash
-    exchange on that pair: identical rows, then (key, load_ts) versions, then
-    keys.  Unkeyed rows spread by whichever half of the key they still have.
+    Three grouping levels, each combined map-side before its shuffle:
+    identical rows (so copies collapse before they move), then (key,
+    load_ts) versions, then keys.
     """
     lines = RawTables(spark, root).fact_order_lines
-    by_order = lines.repartition("order_id", "product_id")
-    identical = by_order.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    identical = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
     versions = identical.groupBy("order_id", "product_id", "load_ts").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     per_key = versions.groupBy("order_id", "product_id").agg(
@@ -142,8 +141,8 @@ def quarantine_orders_aggregate(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_order_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Orders where the source's roll-up and the roll-up of current lines disagree.
 
-    Both sides are already hash-partitioned by ``order_id`` by their version
-    resolution, so the full outer join adds no shuffle.
+    Both sides come out of aggregates keyed by ``order_id``, so the full outer
+    join reuses their partitioning and adds no shuffle.
     """
     star = Star(spark, root)
     feed = star.current_orders.select(

@@ -4,7 +4,7 @@ Reports never read the raw facts directly: the order feed and the line
 extracts carry repeats and superseded versions, so every report starts from
 the current state of each order or line (see ``operators.current``).  A
 ``Star`` builds those DataFrames lazily and once per instance, so a report
-that needs both current lines and the rolled-up orders plans a single shuffle.
+that needs both current lines and the rolled-up orders resolves versions once.
 """
 
 from __future__ import annotations

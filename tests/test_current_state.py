@@ -82,11 +82,27 @@ def test_rollup_needs_every_line(spark):
     assert (orders["SO2"].on_time, orders["SO2"].otif) == (1, 1)
 
 
-def test_current_lines_plan_shuffles_the_feed_once(spark):
+def test_every_shuffle_of_the_feed_is_pre_aggregated(spark):
     plan = rollup_orders(current_order_lines(_lines(spark)))._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 1, plan
+    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan and "Window" not in plan
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3, plan
+    for i in exchanges:
+        assert "Aggregate" in lines[i + 1] and "partial_" in lines[i + 1], plan
+
+
+def test_hot_key_and_copies_resolve_like_any_other_key(spark):
+    # Invented feed: one line re-sent 5,000 times in 50 versions, plus copies of another line.
+    hot = [("HOT", "Monday, January 1, 2024", 1, 7, 10, "Tuesday, January 2, 2024",
+            "Tuesday, January 2, 2024", v % 11, T0.replace(minute=v % 50)) for v in range(5000)]
+    copies = [("CPY", "Monday, January 1, 2024", 2, 8, 5, "Tuesday, January 2, 2024", None, None, T1)] * 3000
+    df = spark.createDataFrame(hot + copies, RAW_SCHEMAS["fact_order_lines"]).repartition(16)
+    rows = {r.order_id: r for r in current_order_lines(df).collect()}
+    assert len(rows) == 2
+    newest = [h for h in hot if h[8] == T0.replace(minute=49)]
+    assert rows["HOT"].delivery_qty == max(h[7] for h in newest)
+    assert rows["CPY"].delivery_qty is None and rows["CPY"].on_time == 0
 
 
 def test_undelivered_lines_are_neither_on_time_nor_in_full(spark):
