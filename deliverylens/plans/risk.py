@@ -21,11 +21,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverylens.operators.joins import bounded_broadcast
 from deliverylens.plans.star import Star
 from deliverylens.sources.warehouse import cut_lineage
 
 # Pseudo-count that pulls the late rate of a rarely seen key towards the overall rate.
 SMOOTHING = 20.0
+# Per-key tables up to this many rows are broadcast to the line-level joins, so a
+# customer holding a large share of all lines causes no skewed shuffle; larger
+# tables are joined by shuffle, where adaptive execution splits skewed partitions.
+KEY_TABLE_BROADCAST_ROWS = 2_000_000
 FEATURES = ["customer_late_rate", "category_late_rate", "city_late_rate", "lead_days", "log_qty"]
 
 
@@ -43,7 +48,7 @@ def _encoded(lines: DataFrame, history: DataFrame, key: str, name: str, prior) -
     """Attach the smoothed late rate of ``key`` learned from ``history``."""
     rates = history.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sum("late").alias("late_n"), F.count(F.lit(1)).alias("seen"))
-    joined = lines.join(rates, key, "left")
+    joined = lines.join(bounded_broadcast(rates, KEY_TABLE_BROADCAST_ROWS), key, "left")
     smoothed = (F.coalesce(F.col("late_n"), F.lit(0)) + F.lit(SMOOTHING) * prior) / (
         F.coalesce(F.col("seen"), F.lit(0)) + F.lit(SMOOTHING))
     return joined.withColumn(name, smoothed.cast("double")).drop("late_n", "seen")
@@ -53,8 +58,9 @@ def scored_lines(star: Star) -> tuple[DataFrame, DataFrame]:
     """(delivered lines with features and label, open lines with features)."""
     products = star.products.select("product_id", "category").dropDuplicates(["product_id"])
     cities = star.customers.select("customer_id", "city").dropDuplicates(["customer_id"])
-    lines = (star.current_lines.join(products, "product_id", "left")
-             .join(cities, "customer_id", "left"))
+    lines = (star.current_lines
+             .join(bounded_broadcast(products, KEY_TABLE_BROADCAST_ROWS), "product_id", "left")
+             .join(bounded_broadcast(cities, KEY_TABLE_BROADCAST_ROWS), "customer_id", "left"))
     # Every later step (prior, encodings, training, scoring) reads this table.
     lines = cut_lineage(_features(lines))
     delivered = lines.where(
