@@ -14,9 +14,12 @@ Plan shape (two aggregations, each combined map-side before its shuffle):
 * first, rows are grouped by (key, load_ts): exact repeats and differing rows
   of the same instant merge column by column in the map-side partial
   aggregate, so a flood of copies never reaches one task;
-* then the newest instant per key is picked with ``max(struct(load_ts, ...))``;
-  its partial aggregate sends at most one row per key from every map task,
-  so even a key holding a large share of all versions arrives pre-reduced.
+* then the newest instant per key is picked with ``max_by(column, load_ts)``
+  (instants are unique per key after the first step, so this is exact); its
+  partial aggregate sends at most one row per key from every map task, so
+  even a key holding a large share of all versions arrives pre-reduced.
+
+Both steps keep fixed-width buffers, so Spark runs them as hash aggregates.
 """
 
 from __future__ import annotations
@@ -60,10 +63,9 @@ def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the newest ``load_ts`` per key, merging equal-instant rows column by column."""
     values = [c for c in rows.columns if c not in keys and c != "load_ts"]
     instants = rows.groupBy(*keys, "load_ts").agg(*[F.max(c).alias(c) for c in values])
-    newest = instants.groupBy(*keys).agg(F.max(F.struct("load_ts", *values)).alias("_newest"))
-    return newest.select(
-        *keys, *[F.col(f"_newest.{c}").alias(c) for c in ["load_ts", *values]]
-    ).select(*rows.columns)
+    newest = instants.groupBy(*keys).agg(
+        F.max("load_ts").alias("load_ts"), *[F.max_by(c, "load_ts").alias(c) for c in values])
+    return newest.select(*rows.columns)
 
 
 def current_order_lines(fact_order_lines: DataFrame) -> DataFrame:

@@ -85,6 +85,7 @@ def test_rollup_needs_every_line(spark):
 def test_every_shuffle_of_the_feed_is_pre_aggregated(spark):
     plan = rollup_orders(current_order_lines(_lines(spark)))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan and "Window" not in plan
+    assert "SortAggregate" not in plan
     lines = plan.splitlines()
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 3, plan
