@@ -22,16 +22,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import map_batches, slices
-from deliverylens.llm.fingerprints import grams, sliding, winnowed
+from deliverylens.llm.fingerprints import grams, winnowed
 
 #: Bits of an anchor: enough to tell anchors apart, few enough to move cheaply.
 ANCHOR = np.uint64(2**48 - 1)
 #: Bytes of text searched together.
 BLOCK = 3_000_000
+RANGE = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+
+
+@dataclass
+class Block:
+    """Passages put one after another: their symbols, where each begins and ends, and its document and place there."""
+
+    symbols: np.ndarray
+    end: np.ndarray
+    doc: np.ndarray
+    start: np.ndarray
+
+    @property
+    def begin(self) -> np.ndarray:
+        return np.append(0, self.end[:-1])
 
 
 @dataclass
@@ -42,9 +58,8 @@ class Passages:
     gram: int
     #: the text's symbols as numbers
     symbols: Callable[[bytes], np.ndarray]
-    #: (symbols of each passage, doc of each passage) -> for every passage, which symbols start
-    #: a window that also starts in a passage of a smaller doc
-    search: Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]]
+    #: which symbols of the block start a window that also starts in a passage of a smaller doc
+    search: Callable[[Block], np.ndarray]
 
     def anchors(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of the anchors."""
@@ -52,24 +67,27 @@ class Passages:
         at = winnowed(hashes, self.window - self.gram + 1)
         return at, (hashes[at] & ANCHOR).view(np.int64)
 
-    def around(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges that hold every window over each of the grams ``at``."""
-        return np.maximum(0, at - (self.window - self.gram)), np.minimum(size, at + self.window)
+    def around(self, at: np.ndarray, begin: np.ndarray | int, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges that hold every window over each of the grams ``at``, between ``begin`` and ``end``."""
+        return np.maximum(begin, at - (self.window - self.gram)), np.minimum(end, at + self.window)
 
+    def repeated(self, block: Block, starts: np.ndarray) -> dict[str, np.ndarray]:
+        """Ranges of the documents that the windows from ``starts`` cover: doc, start, stop."""
+        at = np.flatnonzero(starts)
+        passage = np.searchsorted(block.end, at, side="right")
+        new = np.append(True, (np.diff(at) > self.window) | (np.diff(passage) > 0))[:len(at)]
+        first, last = at[new], at[np.append(new[1:], True)[:len(at)]]
+        shift = (block.start - block.begin)[passage[new]]
+        return {"doc": block.doc[passage[new]], "start": first + shift, "stop": last + self.window + shift}
 
-def merged(start: np.ndarray, stop: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges in order, joined where they touch; ``start`` and ``stop`` are in order."""
+
+def merged(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges joined where they touch; ``start`` is in order."""
     if not len(start):
-        return []
+        return start, stop
     ends = np.maximum.accumulate(stop)
     new = np.flatnonzero(np.append(True, start[1:] > ends[:-1]))
-    return list(zip(start[new].tolist(), ends[np.append(new[1:], len(start)) - 1].tolist()))
-
-
-def covered(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """Ranges covered by the windows that begin where ``starts`` is true."""
-    at = np.flatnonzero(starts)
-    return merged(at, at + window)
+    return start[new], ends[np.append(new[1:], len(start)) - 1]
 
 
 def shared_anchors(docs: DataFrame, kind: Passages) -> DataFrame:
@@ -91,7 +109,7 @@ def shared_anchors(docs: DataFrame, kind: Passages) -> DataFrame:
             other = np.append(~first[1:], False) | ~first  # another document of this slice has it too
             yield {"doc": doc, "anchor": anchor, "apart": np.where(first, 0, doc + 1), "known": other}
 
-    rows = map_batches(docs, step, "doc long, anchor long, apart long, known boolean")
+    rows = map_batches(docs.where("doc is not null"), step, "doc long, anchor long, apart long, known boolean")
     group = Window.partitionBy("anchor", "apart")
     several = F.min("doc").over(group) < F.max("doc").over(group)
     return (rows.withColumn("shared", several | F.col("known")).where("shared")
@@ -102,52 +120,61 @@ def repeated_ranges(docs: DataFrame, kind: Passages) -> DataFrame:
     """Ranges of symbols that repeat passages of smaller documents: doc, ranges of [start, stop).
 
     ``docs`` has doc (long) and text (binary).  A symbol is in a range if a
-    window over it also starts in a document with a smaller ``doc``.
+    window over it also starts in a document with a smaller ``doc``.  Rows without
+    ``doc`` play no part.
     """
 
-    def search(passages: list[tuple[int, int, np.ndarray]]) -> list[np.ndarray]:
-        return kind.search([p[2] for p in passages], np.array([p[0] for p in passages], np.int64))
-
     def within(batch: pa.RecordBatch):
         for part in slices(batch, size=BLOCK):
-            passages = []
-            for doc, text, anchors in zip(*(part.column(c) for c in ("doc", "text", "anchors"))):
-                if anchors.is_valid:
-                    symbols = kind.symbols(text.as_py())
-                    at, hashes = kind.anchors(symbols)
-                    at = at[np.isin(hashes, anchors.values.to_numpy())]
-                    passages += [(doc.as_py(), start, symbols[start:stop])
-                                 for start, stop in merged(*kind.around(at, len(symbols)))]
-            out = {"anchor": [], "doc": [], "start": [], "stop": [], "passage": []}
-            for (doc, start, symbols), starts in zip(passages, search(passages) if passages else []):
-                for a, b in covered(starts, kind.window):
-                    for name, value in zip(out, (doc, doc, start + a, start + b, None)):
-                        out[name].append(value)
-                # windows that no smaller document of this slice has
-                at, hashes = kind.anchors(symbols)
-                for anchor, p, a, b in zip(hashes.tolist(), at.tolist(), *map(np.ndarray.tolist, kind.around(at, len(symbols)))):
-                    if b - a >= kind.window and not starts[a:b - kind.window + 1].all():
-                        for name, value in zip(out, (anchor, doc, start + a, start + b, symbols[a:b].tobytes())):
-                            out[name].append(value)
-            yield out
+            pieces, doc, start, stop, anchors, at, room = [], [], [], [], [], [], 0
+            for own, text, shared in zip(*(part.column(c) for c in ("doc", "text", "anchors"))):
+                if not shared.is_valid:
+                    continue
+                symbols = kind.symbols(text.as_py())
+                places, hashes = kind.anchors(symbols)
+                chosen = np.isin(hashes, shared.values.to_numpy())
+                places = places[chosen]
+                first, last = merged(*kind.around(places, 0, len(symbols)))
+                pieces += [symbols[a:b] for a, b in zip(first.tolist(), last.tolist())]
+                doc.append(np.full(len(first), own.as_py()))
+                start.append(first)
+                stop.append(last)
+                anchors.append(hashes[chosen])
+                begin = room + np.append(0, np.cumsum(last - first))
+                at.append(places + (begin[:-1] - first)[np.searchsorted(first, places, side="right") - 1])
+                room = begin[-1]
+            if not pieces:
+                continue
+            doc, start, stop, anchors, at = map(np.concatenate, (doc, start, stop, anchors, at))
+            block = Block(np.concatenate(pieces), np.cumsum(stop - start), doc, start)
+            starts = kind.search(block)
+            found = kind.repeated(block, starts)
+            yield found | {"anchor": found["doc"], "passage": pa.nulls(len(found["doc"]), pa.binary())}
+            # around anchors with windows that no smaller document of this slice has
+            passage = np.searchsorted(block.end, at, side="right")
+            a, b = kind.around(at, block.begin[passage], block.end[passage])
+            known = np.append(0, np.cumsum(starts))
+            windows = b - a - kind.window + 1
+            open_ = (windows > 0) & (known[np.maximum(a, b - kind.window + 1)] - known[a] < windows)
+            a, b, passage = a[open_], b[open_], passage[open_]
+            text, size = block.symbols.tobytes(), block.symbols.itemsize
+            yield {"anchor": anchors[open_], "doc": doc[passage], "start": a - block.begin[passage] + start[passage],
+                   "stop": b - block.begin[passage] + start[passage],
+                   "passage": [text[x:y] for x, y in zip((a * size).tolist(), (b * size).tolist())]}
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dtype = kind.symbols(b"").dtype
         for table in by_anchor(batches):
-            known = table.filter(pa.compute.is_null(table["passage"]))
-            if len(known):
-                yield from known.select(["doc", "start", "stop"]).to_batches()
-            rest = table.filter(pa.compute.is_valid(table["passage"]))
+            known = table.filter(pc.is_null(table["passage"]))
+            yield from known.select(["doc", "start", "stop"]).to_batches()
+            rest = table.filter(pc.is_valid(table["passage"])).combine_chunks()
             if not len(rest):
                 continue
-            dtype = kind.symbols(b"").dtype
-            passages = [(d, s, np.frombuffer(p.as_buffer(), dtype)) for d, s, p in
-                        zip(rest["doc"].to_pylist(), rest["start"].to_pylist(), rest["passage"])]
-            found = [(doc, start + a, start + b) for (doc, start, _), starts in zip(passages, search(passages))
-                     for a, b in covered(starts, kind.window)]
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))],
-                    ["doc", "start", "stop"])
+            size = rest["stop"].to_numpy() - rest["start"].to_numpy()
+            text = pc.binary_join(pa.array([rest["passage"].to_pylist()], pa.list_(pa.binary())), b"")[0]
+            block = Block(np.frombuffer(text.as_buffer(), dtype), np.cumsum(size, dtype=np.int64),
+                          rest["doc"].to_numpy(), rest["start"].to_numpy())
+            yield pa.RecordBatch.from_pydict(kind.repeated(block, kind.search(block)), schema=RANGE)
 
     chosen = docs.join(shared_anchors(docs, kind), "doc", "left")
     passages = map_batches(chosen, within, "anchor long, doc long, start int, stop int, passage binary")

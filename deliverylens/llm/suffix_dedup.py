@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import key_type, map_batches, read_table, texts
-from deliverylens.llm.repeats import Passages, merged, repeated_ranges
+from deliverylens.llm.repeats import Block, Passages, merged, repeated_ranges
 
 
 def packed(text: np.ndarray) -> np.ndarray:
@@ -30,24 +30,30 @@ def packed(text: np.ndarray) -> np.ndarray:
 
 def sort_directly(at: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes ``at`` in order of their first ``depth`` bytes, eight at a time and only while they tie."""
-    order = at[np.argsort(keys[at])]
-    rank = np.cumsum(np.append(False, keys[order][1:] != keys[order][:-1]))[:len(order)]
+    at = at[np.argsort(keys[at])]
+    last = len(keys) - 1
+    new = np.append(True, keys[at][1:] != keys[at][:-1])[:len(at)]  # where another group of ties begins
     for offset in range(8, depth, 8):
-        alone = np.append(True, rank[1:] != rank[:-1])[:len(rank)]
-        tied = np.flatnonzero(~(alone & np.append(alone[1:], True)))
+        # groups whose members are all equal up to the full depth are in order already
+        differs = np.flatnonzero(~new)
+        equal = np.ones(len(differs), bool)
+        for step in range(offset, depth, 8):
+            equal[equal] = (keys[np.minimum(at[differs[equal]] + step, last)]
+                            == keys[np.minimum(at[differs[equal] - 1] + step, last)])
+        group = np.cumsum(new) - 1
+        mixed = np.zeros(group[-1] + 1 if len(group) else 0, bool)
+        mixed[group[differs[~equal]]] = True
+        tied = np.flatnonzero(mixed[group])
         if not len(tied):
             break
-        next_keys = keys[np.minimum(order[tied] + offset, len(keys) - 1)]
+        next_keys, own = keys[np.minimum(at[tied] + offset, last)], group[tied]
         by_key = np.argsort(next_keys)
         place = np.empty(len(tied), np.int64)
         place[by_key] = np.cumsum(np.append(False, next_keys[by_key][1:] != next_keys[by_key][:-1]))
-        again = np.argsort(rank[tied] * len(tied) + place)
-        order[tied], next_keys, group = order[tied][again], next_keys[again], rank[tied]
-        new = (group[1:] == group[:-1]) & (next_keys[1:] != next_keys[:-1])
-        step = np.zeros(len(rank), np.int64)
-        step[tied[1:]] = new
-        rank = rank + np.cumsum(step)
-    return order
+        again = np.argsort(own * len(tied) + place)
+        at[tied], place = at[tied][again], place[again]
+        new[tied[1:]] |= (own[1:] == own[:-1]) & (place[1:] != place[:-1])
+    return at
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -84,12 +90,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def search(passages: list[np.ndarray], docs: np.ndarray, window: int) -> list[np.ndarray]:
-    """For every passage, which bytes start a window that a passage of a smaller doc holds too."""
-    text = np.concatenate(passages)
-    ends = np.cumsum([len(p) for p in passages])
-    doc = np.repeat(docs, [len(p) for p in passages])
-    room = np.repeat(ends, [len(p) for p in passages]) - np.arange(len(text))
+def search(block: Block, window: int) -> np.ndarray:
+    """Which bytes of the block start a window that a passage of a smaller doc holds too."""
+    text, lengths = block.symbols, block.end - block.begin
+    doc = np.repeat(block.doc, lengths)
+    room = np.repeat(block.end, lengths) - np.arange(len(text))
     order = suffix_array(text, window)
     order = order[room[order] >= window]
     keys = packed(text)
@@ -97,15 +102,15 @@ def search(passages: list[np.ndarray], docs: np.ndarray, window: int) -> list[np
     for offset in [*range(0, window - 8, 8), window - 8]:  # common prefixes of neighbours
         same = same[keys[order[same] + offset] == keys[order[same + 1] + offset]]
     starts = np.zeros(len(text), bool)
-    if len(order):
+    if len(same):
         first = np.delete(np.arange(len(order)), same + 1)
         lowest = np.minimum.reduceat(doc[order], first)
         starts[order] = np.repeat(lowest, np.diff(np.append(first, len(order)))) < doc[order]
-    return np.split(starts, ends[:-1])
+    return starts
 
 
 def bytes_kind(window: int) -> Passages:
-    return Passages(window, 16, lambda text: np.frombuffer(text, np.uint8), lambda p, d: search(p, d, window))
+    return Passages(window, 16, lambda text: np.frombuffer(text, np.uint8), lambda block: search(block, window))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -125,12 +130,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("windows under 24 bytes would need shorter anchors")
     rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
     keyed = rows.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    ranges = repeated_ranges(keyed.where("doc is not null"), bytes_kind(window))
+    ranges = repeated_ranges(keyed, bytes_kind(window))
 
     def step(batch: pa.RecordBatch):
         out = {"doc_id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "spans": [], "kept": []}
         for doc, text, ranges in zip(*(batch.column(c) for c in ("doc", "text", "ranges"))):
-            text, spans = text.as_py(), joined(ranges, len(text.as_buffer() or b""))
+            text, spans = text.as_py(), joined(ranges, len(text.as_buffer()))
             edges = [0, *(e for span in spans for e in span), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             values = (doc.as_py(), len(text), len(text) - len(kept), len(spans),
@@ -150,7 +155,8 @@ def joined(ranges: pa.ListScalar, size: int) -> list[tuple[int, int]]:
         return []
     start, stop = (ranges.values.field(c).to_numpy() for c in ("start", "stop"))
     order = np.argsort(start, kind="stable")
-    return [(a, min(b, size)) for a, b in merged(start[order], stop[order]) if a < size]
+    first, last = merged(start[order], stop[order])
+    return [(a, min(b, size)) for a, b in zip(first.tolist(), last.tolist()) if a < size]
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
