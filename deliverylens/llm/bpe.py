@@ -194,10 +194,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(rows, step, f"doc_id {key_type(rows)}, n_tokens long, token_ids binary, decoded string")
 
 
+def word_vocabulary() -> str:
+    """The path of the 49,408-token vocabulary in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids and of the decoded text of ``documents``, to compare encodings between runs."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_and_decode(read_table(spark, folder, "documents"), path).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), word_vocabulary()).select(
         "doc_id", "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

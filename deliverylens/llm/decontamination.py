@@ -18,23 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import LOWER, key_type, map_batches, read_table, texts
-from deliverylens.llm.fingerprints import FACTORS, grams, winnowed, word_codes
+from deliverylens.llm.fingerprints import FACTORS, Bitmap, grams, slots, winnowed, word_codes
 
 #: Letters, digits and everything beyond ASCII, in UTF-8 bytes.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 GRAM = 5
-#: log2 of the number of bits in the benchmark's bitmap
-BITS = 26
 
 
 def codes_of(text: bytes) -> np.ndarray:
     return word_codes(WORD.findall(text.translate(LOWER)))
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-
-
 def fingerprints(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the selected grams."""
     hashes = grams(codes, GRAM)
@@ -66,19 +60,6 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
                        "item string, size int, a long, b long, slots array<long>")
 
 
-def bitmap(windows: DataFrame) -> np.ndarray:
-    """The benchmark's fingerprints as one bit each: 2**BITS bits at most, gathered in blocks."""
-    slot = F.explode("slots").alias("slot")
-    blocks = (windows.select(slot).withColumn("slot", F.col("slot") + 1)
-              .groupBy(F.bitmap_bucket_number("slot").alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    bits = np.zeros(2**BITS // 8, np.uint8)
-    for block, part in blocks:
-        start = (block - 1) * len(part)
-        bits[start:start + len(part)] = np.frombuffer(part, np.uint8)
-    return bits
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
     """Find benchmark items in documents: doc_id, n_words, n_hit, spans, items.
 
@@ -95,11 +76,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> D
     spark = docs.sparkSession
     windows = item_windows(items, window)
     short = [r[0] for r in windows.where(F.col("size") < window).select("size").distinct().collect()]
-    known = spark.sparkContext.broadcast(bitmap(windows))
+    known = spark.sparkContext.broadcast(Bitmap.of(windows.select(F.explode("slots").alias("slot"))))
 
     def seen(hashes: np.ndarray) -> np.ndarray:
-        slot = slots(hashes)
-        return (known.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+        return known.value.holds(slots(hashes))
 
     def candidates(codes: np.ndarray) -> list[tuple[int, int, int, int]]:
         out = []

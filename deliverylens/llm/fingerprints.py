@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import Cache
 
@@ -57,3 +60,38 @@ def winnowed(hashes: np.ndarray, width: int) -> np.ndarray:
         return np.empty(0, np.int64)
     lowest = np.pad(sliding(np.minimum, hashes, width), width - 1)
     return np.flatnonzero(sliding(np.maximum, lowest, width) == hashes)
+
+
+#: log2 of the number of bits in a bitmap
+BITS = 26
+
+
+def slots(hashes: np.ndarray) -> np.ndarray:
+    """The bit that stands for each 64-bit hash."""
+    return (hashes.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+@dataclass
+class Bitmap:
+    """Which hashes may occur in a table: 8 MB, however large the table is.
+
+    It never misses a hash that occurs.  The fuller it gets, the more others it
+    lets through, so whoever uses it compares exactly afterwards.
+    """
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Bitmap:
+        """The bitmap of the column ``slot``, gathered in 2,048 blocks of bits at most."""
+        slot = F.col("slot") + 1
+        blocks = (rows.groupBy(F.bitmap_bucket_number(slot).alias("block"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+        bits = np.zeros(2**BITS // 8, np.uint8)
+        for block, part in blocks:
+            start = (block - 1) * len(part)
+            bits[start:start + len(part)] = np.frombuffer(part, np.uint8)
+        return cls(bits)
+
+    def holds(self, slot: np.ndarray) -> np.ndarray:
+        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0

@@ -170,10 +170,18 @@ def repeated_ranges(docs: DataFrame, kind: Passages) -> DataFrame:
             rest = table.filter(pc.is_valid(table["passage"])).combine_chunks()
             if not len(rest):
                 continue
-            size = rest["stop"].to_numpy() - rest["start"].to_numpy()
-            text = pc.binary_join(pa.array([rest["passage"].to_pylist()], pa.list_(pa.binary())), b"")[0]
-            block = Block(np.frombuffer(text.as_buffer(), dtype), np.cumsum(size, dtype=np.int64),
-                          rest["doc"].to_numpy(), rest["start"].to_numpy())
+            doc, start, stop = (rest[c].to_numpy() for c in ("doc", "start", "stop"))
+            # of equal passages only those of the smallest document are searched: the others repeat it
+            equal = rest["passage"].combine_chunks().dictionary_encode()
+            number, lowest = equal.indices.to_numpy(), np.full(len(equal.dictionary), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, number, doc)
+            again = doc > lowest[number]
+            yield pa.RecordBatch.from_pydict(
+                {"doc": doc[again], "start": start[again], "stop": stop[again]}, schema=RANGE)
+            first = np.flatnonzero(~again)
+            text = b"".join(rest["passage"].take(pa.array(first)).to_pylist())
+            block = Block(np.frombuffer(text, dtype), np.cumsum(stop[first] - start[first], dtype=np.int64),
+                          doc[first], start[first])
             yield pa.RecordBatch.from_pydict(kind.repeated(block, kind.search(block)), schema=RANGE)
 
     chosen = docs.join(shared_anchors(docs, kind), "doc", "left")
