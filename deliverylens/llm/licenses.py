@@ -11,6 +11,8 @@ contains then settles the match.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +20,24 @@ from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import key_type, map_batches, read_table, texts
 from deliverylens.llm.decontamination import codes_of
-from deliverylens.llm.fingerprints import grams, mixed, sliding
+from deliverylens.llm.fingerprints import grams, mixed
 from deliverylens.llm.license_texts import LICENSES
 
 SHINGLE, BANDS = 5, 12
+SEEDS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 
-def minima(shingles: np.ndarray, width: int) -> np.ndarray:
-    """For each band the smallest hash of every ``width`` consecutive shingles."""
-    seeds = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
-    return np.stack([sliding(np.minimum, mixed(shingles ^ seed), width) for seed in seeds])
+def minima(shingles: np.ndarray, widths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For windows of each of the ``widths`` (ascending), an eighth apart: starts, and smallest hash per band."""
+    lowest, span = mixed(shingles[:, None] ^ SEEDS), 1
+    for width in widths:
+        size = min(width, len(shingles))
+        while span * 2 <= size:
+            lowest = np.minimum(lowest[:-span], lowest[span:])
+            span *= 2
+        last = len(shingles) - size
+        at = np.append(np.arange(0, last, max(1, width // 8)), last)
+        yield at, np.minimum(lowest[at], lowest[at + size - span])
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, containment: float = 0.75) -> DataFrame:
@@ -40,24 +50,24 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, con
     ``licenses`` the distinct licences in order.  Returns one row per input row;
     null and empty texts match nothing.  Notices need five words at least.
     """
-    known = [(name, len(codes) - SHINGLE + 1, np.unique(grams(codes, SHINGLE)), minima(grams(codes, SHINGLE), len(codes) - SHINGLE + 1)[:, 0])
-             for name, versions in notices.items() for codes in (codes_of(v.encode()) for v in versions)]
+    known = []
+    for name, versions in notices.items():
+        for shingles in (grams(codes_of(v.encode()), SHINGLE) for v in versions):
+            _, bands = next(minima(shingles, [len(shingles)]))
+            known.append((name, len(shingles), np.unique(shingles), bands[0]))
     widths = sorted({width for _, width, _, _ in known})
 
     def matches(codes: np.ndarray) -> list[dict]:
         shingles, out = grams(codes, SHINGLE), []
-        for width in widths:
-            if not len(shingles):
-                break
-            size = min(width, len(shingles))
-            lowest, step = minima(shingles, size), max(1, width // 8)
-            at = np.unique(np.append(np.arange(0, lowest.shape[1], step), lowest.shape[1] - 1))
-            lowest = lowest[:, at]
+        if not len(shingles):
+            return out
+        for width, (at, lowest) in zip(widths, minima(shingles, widths)):
+            size, step = min(width, len(shingles)), max(1, width // 8)
             for name, own, wanted, bands in known:
                 if own != width:
                     continue
                 best = None
-                for start in at[(lowest == bands[:, None]).any(axis=0)].tolist():
+                for start in at[(lowest == bands).any(axis=1)].tolist():
                     first, last = max(0, start - step), min(len(shingles), start + size + step)
                     inside = np.flatnonzero(np.isin(shingles[first:last], wanted))
                     share = len(np.unique(shingles[first:last][inside])) / len(wanted)
