@@ -10,12 +10,12 @@ from deliverylens.operators.calendar import build_calendar as calendar_from
 from deliverylens.operators.current import derive_line_flags as flags_of
 from deliverylens.operators.rollup import order_totals
 from deliverylens.plans.star import Star
-from deliverylens.sources.warehouse import cut_lineage
+from deliverylens.sources.warehouse import cut_lineage, store
 
 
 def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every (order, product) line, with typed dates and flags."""
-    return Star(spark, root).current_lines
+    return store("current_order_lines", Star(spark, root).current_lines)
 
 
 def derive_line_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +115,9 @@ def lead_time_by_city(spark: SparkSession, root: str) -> DataFrame:
         F.sum(lead).alias("lead_sum"), F.count(lead).alias("lead_n"),
         F.sum(F.col("on_time").cast("long")).alias("on_time_lines"),
         F.count(F.when(late, 1)).alias("late_lines"))
-    joined = per_customer.join(star.customers.select("customer_id", "city"), "customer_id")
-    per_city = joined.groupBy("city").agg(
+    # a customer listed twice counts once, under its capitalised city
+    cities = star.customers.groupBy("customer_id").agg(F.min("city").alias("city"))
+    per_city = per_customer.join(cities, "customer_id").groupBy("city").agg(
         *[F.sum(c).alias(c) for c in ("lines", "lead_sum", "lead_n", "on_time_lines", "late_lines")])
     return per_city.select(
         "city", "lines", rounded_ratio("lead_sum", "lead_n").alias("mean_lead_days"),

@@ -170,5 +170,6 @@ SELECT c.city, count(*) AS lines,
          AS mean_lead_days,
        {pct_sql('sum(l.on_time)', 'count(*)')} AS on_time_pct,
        count(*) FILTER (WHERE l.actual_delivery_date > l.agreed_delivery_date) AS late_lines
-FROM current_lines l JOIN dim_customers c ON l.customer_id = c.customer_id
+FROM current_lines l JOIN (
+  SELECT customer_id, min(city) AS city FROM dim_customers GROUP BY customer_id) c ON l.customer_id = c.customer_id
 GROUP BY c.city"""

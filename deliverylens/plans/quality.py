@@ -25,6 +25,7 @@ from deliverylens.operators.quality import (
     quarantine,
 )
 from deliverylens.plans.star import Star
+from deliverylens.sources.warehouse import store
 from deliverylens.sources.tables import RawTables
 
 
@@ -129,13 +130,15 @@ def date_text_audit(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw order lines failing validation, each with its first failed check."""
     lines = RawTables(spark, root).fact_order_lines
-    return quarantine(lines, order_line_failures(lines))[1]
+    passing, failing = quarantine(lines, order_line_failures(lines))
+    store("order_lines_valid", passing)
+    return store("order_lines_quarantine", failing)
 
 
 def quarantine_orders_aggregate(spark: SparkSession, root: str) -> DataFrame:
     """Raw roll-up feed rows failing validation, each with its first failed check."""
     orders = RawTables(spark, root).fact_orders_aggregate
-    return quarantine(orders, order_rollup_failures(orders))[1]
+    return store("orders_aggregate_quarantine", quarantine(orders, order_rollup_failures(orders))[1])
 
 
 def reconcile_order_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -154,10 +157,10 @@ def reconcile_order_rollup(spark: SparkSession, root: str) -> DataFrame:
     both = feed.join(rebuilt, "order_id", "full_outer")
     differs = [F.coalesce(F.col(f"feed_{f}") != F.col(f"lines_{f}"), F.lit(True))
                for f in ("on_time", "in_full", "otif")]
-    return both.select(
+    return store("order_rollup_mismatches", both.select(
         "order_id",
         F.coalesce("in_feed", F.lit(False)).alias("in_feed"),
         F.coalesce("in_lines", F.lit(False)).alias("in_lines"),
         "feed_on_time", "feed_in_full", "feed_otif",
         "lines_on_time", "lines_in_full", "lines_otif",
-    ).where(reduce(lambda a, b: a | b, differs))
+    ).where(reduce(lambda a, b: a | b, differs)))

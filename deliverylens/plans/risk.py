@@ -21,16 +21,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.operators.joins import bounded_broadcast
+from deliverylens.functions.labels import standard_label
 from deliverylens.plans.star import Star
 from deliverylens.sources.warehouse import cut_lineage
 
 # Pseudo-count that pulls the late rate of a rarely seen key towards the overall rate.
 SMOOTHING = 20.0
-# Per-key tables up to this many rows are broadcast to the line-level joins, so a
-# customer holding a large share of all lines causes no skewed shuffle; larger
-# tables are joined by shuffle, where adaptive execution splits skewed partitions.
-KEY_TABLE_BROADCAST_ROWS = 2_000_000
 FEATURES = ["customer_late_rate", "category_late_rate", "city_late_rate", "lead_days", "log_qty"]
 
 
@@ -44,34 +40,36 @@ def _features(lines: DataFrame) -> DataFrame:
         F.coalesce(F.dayofweek("order_placement_date"), F.lit(0)).alias("weekday"))
 
 
-def _encoded(lines: DataFrame, history: DataFrame, key: str, name: str, prior) -> DataFrame:
-    """Attach the smoothed late rate of ``key`` learned from ``history``."""
-    rates = history.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("late").alias("late_n"), F.count(F.lit(1)).alias("seen"))
-    joined = lines.join(bounded_broadcast(rates, KEY_TABLE_BROADCAST_ROWS), key, "left")
-    smoothed = (F.coalesce(F.col("late_n"), F.lit(0)) + F.lit(SMOOTHING) * prior) / (
-        F.coalesce(F.col("seen"), F.lit(0)) + F.lit(SMOOTHING))
+def _encoded(lines: DataFrame, rates: DataFrame, key: str, name: str, prior: float) -> DataFrame:
+    """Attach the smoothed late rate of ``key``; a delivered line's own outcome is left out of its rate."""
+    own = F.col("late") if "late" in lines.columns else F.lit(0)
+    counted = F.lit(int("late" in lines.columns))
+    joined = lines.join(rates, key, "left")
+    smoothed = (F.coalesce(F.col("late_n") - own, F.lit(0)) + SMOOTHING * prior) / (
+        F.coalesce(F.col("seen") - counted, F.lit(0)) + SMOOTHING)
     return joined.withColumn(name, smoothed.cast("double")).drop("late_n", "seen")
 
 
 def scored_lines(star: Star) -> tuple[DataFrame, DataFrame]:
-    """(delivered lines with features and label, open lines with features)."""
-    products = star.products.select("product_id", "category").dropDuplicates(["product_id"])
-    cities = star.customers.select("customer_id", "city").dropDuplicates(["customer_id"])
-    lines = (star.current_lines
-             .join(bounded_broadcast(products, KEY_TABLE_BROADCAST_ROWS), "product_id", "left")
-             .join(bounded_broadcast(cities, KEY_TABLE_BROADCAST_ROWS), "customer_id", "left"))
+    """(delivered lines with features and label, undelivered lines with features)."""
+    # ids that are listed twice get the first of their labels in alphabetical order
+    products = star.products.groupBy("product_id").agg(F.min(standard_label("category")).alias("category"))
+    cities = star.customers.groupBy("customer_id").agg(F.min(standard_label("city")).alias("city"))
+    lines = star.current_lines.join(products, "product_id", "left").join(cities, "customer_id", "left")
     # Every later step (prior, encodings, training, scoring) reads this table.
     lines = cut_lineage(_features(lines))
     delivered = lines.where(
         F.col("actual_delivery_date").isNotNull() & F.col("agreed_delivery_date").isNotNull()
     ).withColumn("late", (F.col("actual_delivery_date") > F.col("agreed_delivery_date")).cast("int"))
-    open_lines = lines.where(F.col("actual_delivery_date").isNull())
-    prior = delivered.agg(F.avg("late")).scalar()
+    # a delivered quantity without a readable date is a delivery too
+    open_lines = lines.where(F.col("actual_delivery_date").isNull() & F.col("delivery_qty").isNull())
+    history, prior = delivered, delivered.agg(F.avg("late")).first()[0] or 0.0
     for key, name in (("customer_id", "customer_late_rate"), ("category", "category_late_rate"),
                       ("city", "city_late_rate")):
-        delivered = _encoded(delivered, delivered, key, name, prior)
-        open_lines = _encoded(open_lines, delivered, key, name, prior)
+        rates = cut_lineage(history.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.sum("late").alias("late_n"), F.count(F.lit(1)).alias("seen")))
+        delivered = _encoded(delivered, rates, key, name, prior)
+        open_lines = _encoded(open_lines, rates, key, name, prior)
     return delivered, open_lines
 
 

@@ -15,11 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens.operators.cleaning import clean_calendar, clean_targets
 from deliverylens.operators.current import current_order_lines, current_orders
-from deliverylens.operators.joins import (
-    CALENDAR_BROADCAST_ROWS,
-    PRODUCT_BROADCAST_ROWS,
-    bounded_broadcast,
-)
 from deliverylens.operators.rollup import rollup_orders
 from deliverylens.sources.tables import RawTables
 
@@ -46,17 +41,16 @@ class Star:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """The clean calendar, broadcast when its size allows."""
-        return bounded_broadcast(clean_calendar(self.raw.dim_date), CALENDAR_BROADCAST_ROWS)
+        """The clean calendar."""
+        return clean_calendar(self.raw.dim_date)
 
     @cached_property
     def products(self) -> DataFrame:
-        """The product catalogue, broadcast when its size allows."""
-        return bounded_broadcast(self.raw.dim_products, PRODUCT_BROADCAST_ROWS)
+        """The product catalogue."""
+        return self.raw.dim_products
 
     @property
     def customers(self) -> DataFrame:
-        """Customers grow with the business, so they are never hinted for broadcast."""
         return self.raw.dim_customers
 
     @cached_property

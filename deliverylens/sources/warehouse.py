@@ -1,7 +1,7 @@
 """Writing tables that readers can always read.
 
 Tables are stored as Parquet in the shared storage the cluster names in
-``spark.checkpoint.dir`` (or, when unset, under the SQL warehouse).  A
+``spark.checkpoint.dir``.  A
 replacement is written to a new version folder first; only when every table
 of a run has been written are the catalog entries switched to the new
 folders.  A failed run therefore leaves the previous tables readable, and a
@@ -11,6 +11,7 @@ the operator's retention policy; this module never deletes data.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -18,15 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output: the session's checkpoint dir, else the warehouse."""
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_deliverylens"
+    """The folder that ``spark.checkpoint.dir`` names, which all executors must share.
+
+    Where it is unset, a session on one machine gets a new temporary folder; a
+    cluster has no folder that would do, so that is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="deliverylens-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str, base: str | None = None) -> str:
@@ -63,6 +67,13 @@ def replace_tables(spark: SparkSession, database: str, tables: dict[str, DataFra
     return folders
 
 
+def store(name: str, df: DataFrame, database: str = "delivery") -> DataFrame:
+    """Write ``df`` as the table ``name``, switch it in once it is complete, and return the stored table."""
+    spark = df.sparkSession
+    replace_tables(spark, database, {name: df}, f"{shared_root(spark)}/tables")
+    return spark.table(f"{quoted(database)}.{quoted(name)}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's shared checkpoint folder.
 

@@ -24,6 +24,8 @@ Sinks and delivery guarantees:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ from deliverylens.operators.current import line_flags
 from deliverylens.operators.quality import order_line_failures, with_reason
 from deliverylens.plans.rates import FLAGS, rate
 from deliverylens.sources.schemas import CLEAN_ORDER_LINES, RAW_SCHEMAS
-from deliverylens.sources.warehouse import new_run_folder
+from deliverylens.sources.tables import table_path
+from deliverylens.sources.warehouse import shared_root
 
 # ---------------------------------------------------------------- sources
 
@@ -53,6 +56,14 @@ def feed_stream(spark: SparkSession, path: str, table: str, file_glob: str | Non
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Stream ``<root>/<table>.parquet``, whether that is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return feed_stream(spark, table_path(root, table), table)
+    return feed_stream(spark, root, table, f"{table}.parquet")
+
+
 def prepare_output(spark: SparkSession, path: str, schema) -> None:
     """Create ``path`` as an empty dataset of ``schema`` so readers never miss it.
 
@@ -294,45 +305,45 @@ def alerts_table(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- reports over a source folder
 
 
-def _output(spark: SparkSession, name: str, output: str | None) -> str:
-    return output or new_run_folder(spark, f"streams/{name}")
+def _output(spark: SparkSession, name: str, root: str, output: str | None) -> str:
+    """The stream's own folder, the same on every call, so that a restart resumes where the last run stopped."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return output or f"{shared_root(spark)}/streams/{name}/{source}"
 
 
 def stream_ingest_order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts into a clean line table plus a quarantine table."""
-    output = _output(spark, "order_lines", output)
-    ingest_order_lines(feed_stream(spark, root, "fact_order_lines", "fact_order_lines.parquet"), output)
+    output = _output(spark, "order_lines", root, output)
+    ingest_order_lines(table_stream(spark, root, "fact_order_lines"), output)
     return spark.read.schema(CLEAN_ORDER_LINES).parquet(f"{output}/lines")
 
 
 def stream_upsert_order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts into the current-lines table."""
-    output = _output(spark, "current_lines", output)
-    stream = typed_lines(feed_stream(spark, root, "fact_order_lines", "fact_order_lines.parquet"))
+    output = _output(spark, "current_lines", root, output)
+    stream = typed_lines(table_stream(spark, root, "fact_order_lines"))
     upsert_changes(stream, ["order_id", "product_id"], output)
     return with_line_flags(current_from_changes(spark, output, ["order_id", "product_id"], LINE_COLUMNS))
 
 
 def stream_upsert_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the order roll-up feed into the current-orders table."""
-    output = _output(spark, "current_orders", output)
-    stream = typed_orders(feed_stream(spark, root, "fact_orders_aggregate",
-                                      "fact_orders_aggregate.parquet"))
+    output = _output(spark, "current_orders", root, output)
+    stream = typed_orders(table_stream(spark, root, "fact_orders_aggregate"))
     upsert_changes(stream, ["order_id"], output)
     return current_from_changes(spark, output, ["order_id"], ORDER_COLUMNS)
 
 
 def stream_daily_service_levels(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream order outcomes into daily OT / IF / OTIF levels, correcting re-sent orders."""
-    output = _output(spark, "daily_levels", output)
-    stream = typed_orders(feed_stream(spark, root, "fact_orders_aggregate",
-                                      "fact_orders_aggregate.parquet"))
+    output = _output(spark, "daily_levels", root, output)
+    stream = typed_orders(table_stream(spark, root, "fact_orders_aggregate"))
     daily_levels_stream(stream, output)
     return daily_levels_table(spark, output)
 
 
 def stream_late_line_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts and keep one alert per order delivered late."""
-    output = _output(spark, "late_alerts", output)
-    alert_stream(feed_stream(spark, root, "fact_order_lines", "fact_order_lines.parquet"), output)
+    output = _output(spark, "late_alerts", root, output)
+    alert_stream(table_stream(spark, root, "fact_order_lines"), output)
     return alerts_table(spark, output)

@@ -135,3 +135,16 @@ def test_order_moving_day_is_retracted(spark):
     deltas = {r.order_placement_date: r for r in streams.order_deltas(spark.createDataFrame(rows, schema)).collect()}
     assert (deltas[d1].orders, deltas[d1].on_time_sum, deltas[d1].on_time_n) == (-1, 0, -1)
     assert (deltas[d2].orders, deltas[d2].on_time_sum, deltas[d2].otif_sum) == (1, 1, 1)
+
+
+def test_streams_read_folders_and_resume(spark, data_dir, scratch):
+    """A table stored as part files gives the same rows as one file, and a second call adds none."""
+    source, folder = os.path.join(data_dir, "sf0.001"), f"{scratch}/parts"
+    for table in ("fact_order_lines", "fact_orders_aggregate"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    for stream in (streams.stream_ingest_order_lines, streams.stream_upsert_order_lines, streams.stream_upsert_orders,
+                   streams.stream_daily_service_levels, streams.stream_late_line_alerts):
+        expected = sorted(map(str, stream(spark, source).collect()))
+        assert expected, stream.__name__
+        for _ in range(2):
+            assert sorted(map(str, stream(spark, folder).collect())) == expected, stream.__name__
