@@ -118,7 +118,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     blocks = written(packed(vectors), "vectors")
     asked = written(packed(queries), "queries").toDF("query_ids", "query_dims", "query_components")
     # every block of queries meets every block of vectors once; each pair gives k rows a query at most
-    found = map_batches(blocks.repartition(F.xxhash64("ids")).crossJoin(asked), step, "query_id long, vec_id long, score long")
+    spread = blocks.repartition(max(1, blocks.count()))  # about one block a task
+    found = map_batches(spread.crossJoin(asked), step, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
