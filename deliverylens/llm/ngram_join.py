@@ -49,39 +49,38 @@ def least_overlap(n, m, percent: int):
     return -(-percent * (n + m) // (100 + percent))
 
 
-def members(docs: DataFrame) -> DataFrame:
-    """The set of every document: doc_id, n_shingles, id."""
+def members(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The set of every document (doc_id, n_shingles, id), and how common the grams on each counter are.
 
-    def step(batch: pa.RecordBatch):
-        sets = [gram_set(t.as_py()) for t in batch.column("text")]
-        yield {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "id": [set_id(s) for s in sets]}
-
-    return map_batches(docs, step, "doc_id long, n_shingles long, id long")
-
-
-def gram_counts(docs: DataFrame) -> np.ndarray:
-    """How many grams of all documents fall on each counter, on a logarithmic scale."""
+    Both come from one reading of the texts.  The counts, on a logarithmic
+    scale, take 128 KB however many documents there are.
+    """
 
     def step(batch: pa.RecordBatch):
-        count = np.zeros(2**COUNTERS, np.int64)
-        for text in batch.column("text"):
-            count += np.bincount(counters(gram_set(text.as_py())), minlength=len(count))
-        at = np.flatnonzero(count)
-        yield {"at": at, "n": count[at]}
-
+        for part in slices(batch, size=16_000_000):
+            sets = [gram_set(t.as_py()) for t in part.column("text")]
+            count = np.bincount(counters(np.concatenate(sets)), minlength=2**COUNTERS)
+            at = np.flatnonzero(count)
+            none = [None] * len(at)
+            yield {"doc_id": part.column("doc_id"), "n_shingles": [len(s) for s in sets],
+                   "id": [set_id(s) for s in sets], "counter": [None] * len(sets), "grams": [None] * len(sets)}
+            yield {"doc_id": none, "n_shingles": none, "id": none, "counter": at, "grams": count[at]}
+
+    both = written(map_batches(docs, step, "doc_id long, n_shingles long, id long, counter int, grams long"), "members")
     total = np.zeros(2**COUNTERS)
-    for row in map_batches(docs, step, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toLocalIterator():
-        total[row.at] = row.n
-    return np.round(4 * np.log2(1 + total)).astype(np.uint8)
+    counted = both.where("counter is not null").groupBy("counter").agg(F.sum("grams").alias("grams")).toPandas()
+    total[counted["counter"].to_numpy(np.int64)] = counted["grams"]
+    return (both.where("counter is null").select("doc_id", "n_shingles", "id"),
+            np.round(4 * np.log2(1 + total)).astype(np.uint8))
 
 
-def shared_prefixes(docs: DataFrame, percent: int) -> DataFrame:
+def shared_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Prefix grams that several sets have: gram, id, n, place, and the set ``lead`` to compare with first.
 
     Of the sets that are read together and share a gram only the smallest id
     looks further for a lead (``apart`` = 0), the others take that one.
     """
-    common = docs.sparkSession.sparkContext.broadcast(gram_counts(docs))  # 128 KB
+    common = docs.sparkSession.sparkContext.broadcast(counts)
 
     def step(batch: pa.RecordBatch):
         for part in slices(batch, size=8_000_000):
@@ -127,6 +126,8 @@ def possible(a: str, b: str, percent: int) -> F.Column:
 def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough; each is compared once."""
     pairs = written(pairs.distinct(), "pairs")
+    if pairs.isEmpty():
+        return pairs
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = docs.sparkSession.sparkContext.broadcast(
         Bitmap.of(ids.select(F.shiftright("id", 63 - BITS).alias("slot"))))
@@ -152,7 +153,7 @@ def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     sets = map_batches(docs, collect, "id long, grams binary").groupBy("id").agg(F.first("grams").alias("grams"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
-    return map_batches(both, compare, "a long, b long")
+    return written(map_batches(both, compare, "a long, b long"), "linked")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -165,11 +166,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     gets a component_id only from the others of its group.
     """
     docs = texts(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    own = written(members(docs), "members")
-    shared = written(shared_prefixes(docs, percent), "prefixes")
+    own, counts = members(docs)
+    shared = written(shared_prefixes(docs, counts, percent), "prefixes")
     first = (shared.select(F.struct("id", "n", "place").alias("x"), F.col("lead").alias("y"))
              .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent)))
-    found = written(linked(first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")), docs, percent), "found")
+    found = linked(first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")), docs, percent)
     groups = connected_components(found)
 
     placed = (shared.join(groups, shared.id == groups.node, "left")
@@ -181,7 +182,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = meeting.where("root <> main").select("gram", F.col("root").alias("other"), F.col("x").alias("y"))
     across = (meeting.join(rest, "gram").where((F.col("root") != F.col("other")) & possible("x", "y", percent))
               .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-    groups = connected_components(found.union(linked(across, docs, percent)))
+    more = linked(across, docs, percent)
+    if not more.isEmpty():
+        groups = connected_components(found.union(more))
 
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     placed = own.join(groups, own.id == groups.node, "left").select(
