@@ -46,7 +46,7 @@ def test_risk_scores_open_lines_and_beat_base_rate_on_held_out_lines(spark, data
     folder = os.path.join(data_dir, "sf0.01")
     star = Star(spark, folder)
     scores = risk.late_delivery_risk_scores(spark, folder)
-    open_lines = star.current_lines.where(F.col("actual_delivery_date").isNull()).count()
+    open_lines = star.current_lines.where(F.col("actual_delivery_date").isNull() & F.col("delivery_qty").isNull()).count()
     assert scores.count() == open_lines
     assert scores.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
 
