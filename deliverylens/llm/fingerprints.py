@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deliverylens.llm.corpus import Cache
+from deliverylens.llm.corpus import LOWER, Cache
 
 #: Odd multipliers for rolling hashes; two of them make independent 64-bit halves of a digest.
 FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -28,6 +28,64 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def powers(factor: int, n: int) -> np.ndarray:
+    """1, factor, factor^2... modulo 2^64."""
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, factor, np.uint64)))
+
+
+class WordReader:
+    """Reads the words of a text as 64-bit codes, the same in every process, without making a string of any.
+
+    A word's code is a polynomial of its bytes.  Running sums over the text give
+    those of all words at once, a stretch of the text at a time.
+    """
+
+    STRETCH = 2**18
+    UP, DOWN = int(FACTORS[0]), pow(int(FACTORS[0]), -1, 2**64)
+
+    def __init__(self, separators: bytes, lower: bool):
+        self.inside = np.ones(256, bool)
+        self.inside[list(separators)] = False
+        self.values = mixed(np.arange(1, 257, dtype=np.uint64) * FACTORS[1])
+        if lower:
+            self.values = self.values[np.frombuffer(bytes(range(256)).translate(LOWER), np.uint8)]
+        self.up, self.down = powers(self.UP, self.STRETCH), powers(self.DOWN, self.STRETCH)
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        data = np.frombuffer(text, np.uint8)
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = self.inside[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        start, stop = edges[::2], edges[1::2]
+        if len(data) <= self.STRETCH:
+            return self.codes(data, start, stop)
+        parts, first = [data[:0].astype(np.uint64)], 0
+        while first < len(start):
+            last = max(first + 1, int(np.searchsorted(stop, start[first] + self.STRETCH, side="right")))
+            at = start[first]
+            parts.append(self.codes(data[at:stop[last - 1]], start[first:last] - at, stop[first:last] - at))
+            first = last
+        return np.concatenate(parts)
+
+    def codes(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        up, down = self.up, self.down
+        if len(data) > len(up):  # a single word longer than a stretch
+            up, down = powers(self.UP, len(data)), self.down[:1]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * up[:len(data)], out=sums[1:])
+        return mixed((sums[stop] - sums[start]) * down[start])
+
+
+#: What separates words for most operators: ASCII white space.
+SPACE = b" \t\n\v\f\r"
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def grams(codes: np.ndarray, k: int, factor: np.uint64 = FACTORS[0]) -> np.ndarray:
     """A hash of every ``k`` consecutive codes, put together in doubling spans; none if there are fewer."""
     if len(codes) < k:

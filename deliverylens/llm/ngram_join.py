@@ -7,13 +7,15 @@ start.
 
 Groups of thousands of near copies share whole prefixes.  Comparing every pair
 would be quadratic and is not needed to find connected groups: first each set
-is compared with the smallest set id under each gram; then, under grams where
-several groups still meet, the members outside the main group are compared with
-everyone in other groups.
+is compared with the smallest set id under each gram, then with the least
+altered copy.  Only then, under grams where several groups still meet, are the
+members outside the main group compared with everyone in other groups.
 """
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,18 +23,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliverylens.llm.components import connected_components
-from deliverylens.llm.corpus import LOWER, map_batches, read_table, slices, texts, written
-from deliverylens.llm.fingerprints import BITS, Bitmap, grams, word_codes
+from deliverylens.llm.corpus import map_batches, read_table, slices, texts, written
+from deliverylens.llm.fingerprints import BITS, SPACE, Bitmap, WordReader, distinct, grams
 
 SIZE = 5
+WORDS = WordReader(SPACE, lower=True)
 #: log2 of the number of counters that tell common grams from rare ones
 COUNTERS = 17
+#: Columns with 64 parity bits each
+PARITIES = ("p0", "p1", "p2", "p3")
 
 
 def gram_set(text: bytes) -> np.ndarray:
     """The distinct 5-grams of a text in order; a shorter text is one gram, a blank one has none."""
-    codes = word_codes(text.translate(LOWER).split())
-    return np.unique(grams(codes, min(SIZE, len(codes)))) if len(codes) else codes
+    codes = WORDS(text)
+    return distinct(grams(codes, min(SIZE, len(codes)))) if len(codes) else codes
 
 
 def set_id(found: np.ndarray) -> int:
@@ -86,10 +91,10 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFr
         for part in slices(batch, size=8_000_000):
             sets = {set_id(s): s for s in map(gram_set, (t.as_py() for t in part.column("text"))) if len(s)}
             gram, own, size, place = [], [], [], []
-            for i, found in sets.items():
+            for i, found in sorted(sets.items(), key=itemgetter(0)):
                 n = len(found)
                 prefix = n - -(-percent * n // 100) + 1
-                order = np.lexsort((found, common.value[counters(found)]))[:prefix]
+                order = np.argsort(common.value[counters(found)], kind="stable")[:prefix]  # ties stay in order
                 gram.append(found[order].view(np.int64))
                 own.append(np.full(prefix, i))
                 size.append(np.full(prefix, n))
@@ -97,7 +102,7 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFr
             if not gram:
                 continue
             gram, own, size, place = map(np.concatenate, (gram, own, size, place))
-            order = np.lexsort((own, gram))
+            order = np.argsort(gram, kind="stable")  # and by set
             gram, own, size, place = (x[order] for x in (gram, own, size, place))
             first = np.append(True, gram[1:] != gram[:-1])
             lead = np.flatnonzero(first)[np.cumsum(first) - 1]
@@ -123,39 +128,79 @@ def possible(a: str, b: str, percent: int) -> F.Column:
         (100 + percent) * (F.least(i, j) + F.least(n - i, m - j)) >= percent * (n + m))
 
 
-def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough; each is compared once."""
-    pairs = written(pairs.distinct(), "pairs")
-    if pairs.isEmpty():
-        return pairs
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+def differing(a: str, b: str, percent: int) -> F.Column:
+    """Suffix filter: whether the parities of two sets leave it open that they link.
+
+    Each gram flips one of 256 bits, so at least as many grams differ as bits do.
+    """
+    bits = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITIES)
+    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def parities(found: np.ndarray) -> np.ndarray:
+    flipped = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
+
+
+def sharing_sets(shared: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each set that shares a prefix gram with another one, once: id, grams, and its parities."""
     wanted = docs.sparkSession.sparkContext.broadcast(
-        Bitmap.of(ids.select(F.shiftright("id", 63 - BITS).alias("slot"))))
+        Bitmap.of(shared.select(F.shiftright("id", 63 - BITS).alias("slot"))))
 
     def collect(batch: pa.RecordBatch):
-        sets = {set_id(s): s for s in map(gram_set, (t.as_py() for t in batch.column("text"))) if len(s)}
-        keys = np.array([*sets], np.int64)
-        keys = keys[wanted.value.holds(keys >> (63 - BITS))] if len(keys) else keys
-        yield {"id": keys, "grams": [sets[k].tobytes() for k in keys.tolist()]}
+        for part in slices(batch, size=16_000_000):
+            sets = {set_id(s): s for s in map(gram_set, (t.as_py() for t in part.column("text"))) if len(s)}
+            keys = np.array([*sets], np.int64)
+            keys = keys[wanted.value.holds(keys >> (63 - BITS))] if len(keys) else keys
+            sets = [sets[k] for k in keys.tolist()]
+            bits = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
+            yield {"id": keys, "grams": [s.tobytes() for s in sets]} | dict(zip(PARITIES, bits.T))
+
+    rows = map_batches(docs, collect, "id long, grams binary, " + ", ".join(f"{p} long" for p in PARITIES))
+    return written(rows.groupBy("id").agg(*(F.first(c).alias(c) for c in rows.columns[1:])), "sets")
+
+
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough; each is compared once."""
 
     def compare(batch: pa.RecordBatch):
         keep = []
         for x, y in zip(batch.column("x"), batch.column("y")):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            need = least_overlap(len(x), len(y), percent)
-            # suffix filter: what the two sets have in each of 16 ranges bounds what they share
-            edges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
-            parts = [np.diff(np.searchsorted(s, edges), prepend=0, append=len(s)) for s in (x, y)]
-            keep.append(np.minimum(*parts).sum() >= need
-                        and len(np.intersect1d(x, y, assume_unique=True)) >= need)
+            keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= least_overlap(len(x), len(y), percent))
         yield {c: batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")}
 
-    sets = map_batches(docs, collect, "id long, grams binary").groupBy("id").agg(F.first("grams").alias("grams"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
+    both = (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
     return written(map_batches(both, compare, "a long, b long"), "linked")
 
 
+def meeting(shared: DataFrame, groups: DataFrame, about: DataFrame) -> DataFrame:
+    """Grams under which several groups still meet: gram, root, and ``x``, a set with its columns of ``about``."""
+    placed = (shared.drop("lead").join(groups, shared.id == groups.node, "left")
+              .withColumn("root", F.coalesce("root", "id")).drop("node"))
+    several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    x = F.struct("id", "n", "place", *about.columns[1:])
+    return placed.join(several.select("gram"), "gram").join(about, "id").select("gram", "root", x.alias("x"))
+
+
+def with_hubs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set and the hub of its gram: the set most of whose prefix others share, so the least altered copy."""
+    hubs = placed.groupBy("gram").agg(F.max_by(F.struct("root", "x"), F.struct("x.weight", "x.id")).alias("hub"))
+    hubs = hubs.select("gram", F.col("hub.root").alias("other"), F.col("hub.x").alias("y"))
+    return placed.join(hubs, "gram").where((F.col("root") != F.col("other")) & possible("x", "y", percent))
+
+
+def outside_main(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set outside the largest group of a gram and every set in another group."""
+    sizes = placed.groupBy("gram", "root").count()
+    main = sizes.groupBy("gram").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    rest = (placed.join(main, "gram").where("root <> main")
+            .select("gram", F.col("root").alias("other"), F.col("x").alias("y")))
+    return placed.join(rest, "gram").where(
+        (F.col("root") != F.col("other")) & possible("x", "y", percent) & differing("x", "y", percent))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose 5-gram sets have a Jaccard similarity of ``percent`` or more.
 
@@ -168,23 +213,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = texts(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     own, counts = members(docs)
     shared = written(shared_prefixes(docs, counts, percent), "prefixes")
+    sets = sharing_sets(shared, docs)
     first = (shared.select(F.struct("id", "n", "place").alias("x"), F.col("lead").alias("y"))
              .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent)))
-    found = linked(first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")), docs, percent)
+    weights = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("weight"))
+    ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    found = linked(first.select(*ordered), sets, percent)
     groups = connected_components(found)
-
-    placed = (shared.join(groups, shared.id == groups.node, "left")
-              .select("gram", F.coalesce("root", "id").alias("root"), F.struct("id", "n", "place").alias("x")))
-    sizes = placed.groupBy("gram", "root").count()
-    main = (sizes.groupBy("gram").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("k"))
-            .where("k > 1").drop("k"))
-    meeting = placed.join(main, "gram")
-    rest = meeting.where("root <> main").select("gram", F.col("root").alias("other"), F.col("x").alias("y"))
-    across = (meeting.join(rest, "gram").where((F.col("root") != F.col("other")) & possible("x", "y", percent))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-    more = linked(across, docs, percent)
-    if not more.isEmpty():
-        groups = connected_components(found.union(more))
+    for pairs, about in ((with_hubs, weights), (outside_main, sets.select("id", *PARITIES))):
+        more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), sets, percent)
+        if not more.isEmpty():
+            found = found.union(more)
+            groups = connected_components(found)
 
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     placed = own.join(groups, own.id == groups.node, "left").select(

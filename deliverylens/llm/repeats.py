@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import map_batches, slices
-from deliverylens.llm.fingerprints import grams, winnowed
+from deliverylens.llm.fingerprints import distinct, grams, winnowed
 
 #: Bits of an anchor: enough to tell anchors apart, few enough to move cheaply.
 ANCHOR = np.uint64(2**48 - 1)
@@ -100,7 +100,7 @@ def shared_anchors(docs: DataFrame, kind: Passages) -> DataFrame:
     def step(batch: pa.RecordBatch):
         for part in slices(batch, size=BLOCK):
             ids = part.column("doc").to_numpy()
-            found = [np.unique(kind.anchors(kind.symbols(t.as_py()))[1]) for t in part.column("text")]
+            found = [distinct(kind.anchors(kind.symbols(t.as_py()))[1]) for t in part.column("text")]
             doc = np.repeat(ids, [len(f) for f in found])
             anchor = np.concatenate(found)
             order = np.lexsort((doc, anchor))
