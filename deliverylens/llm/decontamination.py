@@ -10,25 +10,19 @@ joined with the benchmark's, which settles every case.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm.corpus import LOWER, key_type, map_batches, read_table, texts
-from deliverylens.llm.fingerprints import FACTORS, Bitmap, grams, slots, winnowed, word_codes
+from deliverylens.llm.corpus import key_type, map_batches, read_table, texts
+from deliverylens.llm.fingerprints import FACTORS, Bitmap, WordReader, grams, slots, winnowed
 
-#: Letters, digits and everything beyond ASCII, in UTF-8 bytes.
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: Words are letters, digits and everything beyond ASCII.
+WORDS = WordReader(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 GRAM = 5
 
 
-def codes_of(text: bytes) -> np.ndarray:
-    return word_codes(WORD.findall(text.translate(LOWER)))
-
-
 def fingerprints(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the selected grams."""
     hashes = grams(codes, GRAM)
@@ -46,7 +40,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
 
     def step(batch: pa.RecordBatch):
         for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
-            codes = codes_of(text)
+            codes = WORDS(text)
             size = min(window, len(codes))
             if not size:
                 continue
@@ -97,7 +91,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> D
     def step(batch: pa.RecordBatch):
         n, found = [], []
         for text in batch.column("text"):
-            codes = codes_of(text.as_py())
+            codes = WORDS(text.as_py())
             n.append(len(codes))
             found.append([dict(zip(("start", "size", "a", "b"), c)) for c in candidates(codes)])
         yield {"doc_id": batch.column("doc_id"), "n_words": n, "found": found}

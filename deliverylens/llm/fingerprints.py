@@ -6,20 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deliverylens.llm.corpus import LOWER, Cache
+from deliverylens.llm.corpus import LOWER
 
 #: Odd multipliers for rolling hashes; two of them make independent 64-bit halves of a digest.
 FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-CODES = Cache(lambda word: xxhash.xxh3_64_intdigest(word))
-
-
-def word_codes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit code for each word, the same in every process."""
-    return np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -49,13 +49,19 @@ def counters(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTERS)).astype(np.int64)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """256 bits, of which each gram flips one."""
+    flipped = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
+
+
 def least_overlap(n, m, percent: int):
     """The smallest intersection of sets of n and m elements at which they link."""
     return -(-percent * (n + m) // (100 + percent))
 
 
 def members(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The set of every document (doc_id, n_shingles, id), and how common the grams on each counter are.
+    """The set of every document (doc_id, n_shingles, id, parities), and how common the grams on each counter are.
 
     Both come from one reading of the texts.  The counts, on a logarithmic
     scale, take 128 KB however many documents there are.
@@ -66,16 +72,17 @@ def members(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             sets = [gram_set(t.as_py()) for t in part.column("text")]
             count = np.bincount(counters(np.concatenate(sets)), minlength=2**COUNTERS)
             at = np.flatnonzero(count)
-            none = [None] * len(at)
-            yield {"doc_id": part.column("doc_id"), "n_shingles": [len(s) for s in sets],
-                   "id": [set_id(s) for s in sets], "counter": [None] * len(sets), "grams": [None] * len(sets)}
-            yield {"doc_id": none, "n_shingles": none, "id": none, "counter": at, "grams": count[at]}
+            bits = np.array([parities(s) for s in sets])
+            yield {"doc_id": part.column("doc_id"), "n_shingles": [len(s) for s in sets], "id": [set_id(s) for s in sets],
+                   "counter": [None] * len(sets), "grams": [None] * len(sets)} | dict(zip(PARITIES, bits.T))
+            yield {"counter": at, "grams": count[at]} | {c: [None] * len(at) for c in ("doc_id", "n_shingles", "id", *PARITIES)}
 
-    both = written(map_batches(docs, step, "doc_id long, n_shingles long, id long, counter int, grams long"), "members")
+    schema = "doc_id long, n_shingles long, id long, counter int, grams long, " + ", ".join(f"{p} long" for p in PARITIES)
+    both = written(map_batches(docs, step, schema), "members")
     total = np.zeros(2**COUNTERS)
     counted = both.where("counter is not null").groupBy("counter").agg(F.sum("grams").alias("grams")).toPandas()
     total[counted["counter"].to_numpy(np.int64)] = counted["grams"]
-    return (both.where("counter is null").select("doc_id", "n_shingles", "id"),
+    return (both.where("counter is null").select("doc_id", "n_shingles", "id", *PARITIES),
             np.round(4 * np.log2(1 + total)).astype(np.uint8))
 
 
@@ -137,31 +144,21 @@ def differing(a: str, b: str, percent: int) -> F.Column:
     return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def parities(found: np.ndarray) -> np.ndarray:
-    flipped = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
-    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
-
-
-def sharing_sets(shared: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each set that shares a prefix gram with another one, once: id, grams, and its parities."""
+def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough; each is compared once."""
+    pairs = written(pairs.distinct(), "pairs")
+    if pairs.isEmpty():
+        return pairs
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = docs.sparkSession.sparkContext.broadcast(
-        Bitmap.of(shared.select(F.shiftright("id", 63 - BITS).alias("slot"))))
+        Bitmap.of(ids.select(F.shiftright("id", 63 - BITS).alias("slot"))))
 
     def collect(batch: pa.RecordBatch):
         for part in slices(batch, size=16_000_000):
             sets = {set_id(s): s for s in map(gram_set, (t.as_py() for t in part.column("text"))) if len(s)}
             keys = np.array([*sets], np.int64)
             keys = keys[wanted.value.holds(keys >> (63 - BITS))] if len(keys) else keys
-            sets = [sets[k] for k in keys.tolist()]
-            bits = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
-            yield {"id": keys, "grams": [s.tobytes() for s in sets]} | dict(zip(PARITIES, bits.T))
-
-    rows = map_batches(docs, collect, "id long, grams binary, " + ", ".join(f"{p} long" for p in PARITIES))
-    return written(rows.groupBy("id").agg(*(F.first(c).alias(c) for c in rows.columns[1:])), "sets")
-
-
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough; each is compared once."""
+            yield {"id": keys, "grams": [sets[k].tobytes() for k in keys.tolist()]}
 
     def compare(batch: pa.RecordBatch):
         keep = []
@@ -170,7 +167,8 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= least_overlap(len(x), len(y), percent))
         yield {c: batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")}
 
-    both = (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
+    sets = map_batches(docs, collect, "id long, grams binary").groupBy("id").agg(F.first("grams").alias("grams"))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
     return written(map_batches(both, compare, "a long, b long"), "linked")
 
@@ -213,15 +211,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = texts(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     own, counts = members(docs)
     shared = written(shared_prefixes(docs, counts, percent), "prefixes")
-    sets = sharing_sets(shared, docs)
     first = (shared.select(F.struct("id", "n", "place").alias("x"), F.col("lead").alias("y"))
              .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent)))
+    bits = own.groupBy("id").agg(*(F.first(p).alias(p) for p in PARITIES))
     weights = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("weight"))
     ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-    found = linked(first.select(*ordered), sets, percent)
+    found = linked(first.select(*ordered), docs, percent)
     groups = connected_components(found)
-    for pairs, about in ((with_hubs, weights), (outside_main, sets.select("id", *PARITIES))):
-        more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), sets, percent)
+    for pairs, about in ((with_hubs, weights), (outside_main, bits)):
+        more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), docs, percent)
         if not more.isEmpty():
             found = found.union(more)
             groups = connected_components(found)
