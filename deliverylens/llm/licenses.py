@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import key_type, map_batches, read_table, texts
-from deliverylens.llm.decontamination import codes_of
+from deliverylens.llm.decontamination import WORDS
 from deliverylens.llm.fingerprints import grams, mixed
 from deliverylens.llm.license_texts import LICENSES
 
@@ -52,7 +52,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, con
     """
     known = []
     for name, versions in notices.items():
-        for shingles in (grams(codes_of(v.encode()), SHINGLE) for v in versions):
+        for shingles in (grams(WORDS(v.encode()), SHINGLE) for v in versions):
             _, bands = next(minima(shingles, [len(shingles)]))
             known.append((name, len(shingles), np.unique(shingles), bands[0]))
     widths = sorted({width for _, width, _, _ in known})
@@ -84,7 +84,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, con
 
     def step(batch: pa.RecordBatch):
         yield {"doc_id": batch.column("doc_id"),
-               "matches": [matches(codes_of(text.as_py())) for text in batch.column("text")]}
+               "matches": [matches(WORDS(text.as_py())) for text in batch.column("text")]}
 
     rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
     found = map_batches(rows, step, f"doc_id {key_type(rows)}, "
