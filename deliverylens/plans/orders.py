@@ -8,6 +8,8 @@ to those counts, never to the orders themselves.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,7 +126,7 @@ def on_time_by_customer(spark: SparkSession, root: str) -> DataFrame:
 def customers_below_threshold(spark: SparkSession, root: str, threshold: float = 80) -> DataFrame:
     """Customers whose rounded on-time and in-full rates are both under ``threshold``."""
     parts = customer_parts(Star(spark, root).current_orders, ["on_time", "in_full"])
-    limit = F.lit(threshold) * 100
+    limit = F.lit(100 * Decimal(str(threshold)))  # exact: 100 * 73.51 is over 7351 in floating point
     return parts.where(
         (rate_hundredths("on_time") < limit) & (rate_hundredths("in_full") < limit)
     ).select("customer_id", rate("on_time").alias("on_time_percentage"),
