@@ -1,3 +1,5 @@
+import pytest
+
 from deliverylens.llm.corpus import read_table
 from deliverylens.llm.language_model import judge_quality
 
@@ -22,3 +24,22 @@ def test_odd_rows(table, spark):
     assert found[60].perplexity is None and not found[61].good and not found[62].good
     assert judge_quality(docs.limit(0), ids).count() == 0
     assert not any(r.good for r in judge_quality(docs, ids.limit(0)).collect())
+
+
+def test_unknown_words_are_not_good(spark, data_dir, rnd):
+    docs, labels = (read_table(spark, f"{data_dir}/sf0.1", t) for t in ("documents", "labels"))
+    trusted = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    # made-up noise: words of random letters, in the language of real documents and in one without any
+    noise = [(-i, " ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=rnd.randint(3, 9))) for _ in range(300)), lang)
+             for i, lang in enumerate(["en", "en", "xx"], 1)]
+    docs = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(noise, "doc_id long, text string, lang string"))
+    found = {r.doc_id: r for r in judge_quality(docs, trusted).collect()}
+    assert not any(found[i].good for i, _, _ in noise)
+
+
+def test_cache_changes_no_result(table, spark, rnd):
+    docs = table([(i, " ".join(f"w{int(rnd.paretovariate(0.7))}" for _ in range(40))) for i in range(60)])
+    docs = docs.drop("row").withColumnRenamed("items", "lang")
+    ids = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
+    one, other = ({r.doc_id: r.perplexity for r in judge_quality(docs, ids, cached=n).collect()} for n in (1, 10**6))
+    assert one == pytest.approx(other)
