@@ -18,29 +18,30 @@ from deliverylens.plans.star import Star
 from deliverylens.sources.warehouse import cut_lineage
 
 
-def daily_product_units(star: Star) -> DataFrame:
-    """Ordered units per (product, placement day, magnitude) of current lines.
+#: Quantities above so many times their product's median are typing errors.
+MOST_TIMES_USUAL = 100
 
-    ``magnitude`` is the power of ten of the line's quantity, by which typing
-    errors can still be told apart after the lines are summed.
-    """
+
+def daily_product_units(star: Star) -> DataFrame:
+    """Number of current lines per (product, placement day, ordered quantity)."""
     lines = star.current_lines.where(F.col("order_placement_date").isNotNull() & (F.col("order_qty") > 0))
-    magnitude = F.floor(F.log10("order_qty")).cast("int").alias("magnitude")
-    return lines.groupBy("product_id", "order_placement_date", magnitude).agg(F.sum("order_qty").alias("units"))
+    return lines.groupBy("product_id", "order_placement_date", "order_qty").agg(F.count("*").alias("lines"))
 
 
 def weekly_category_units(star: Star, daily: DataFrame | None = None) -> DataFrame:
     """Ordered units per (category, week_start) of current lines.
 
-    Quantities over ten times the usual power of ten are typing errors and left
-    out.  A product listed twice counts once, under the alphabetically first of
-    its categories in standard spelling.
+    A quantity over a hundred times its product's median is a typing error and
+    counts as that much.  A product listed twice counts once, under the
+    alphabetically first of its categories in standard spelling.
     """
     daily = daily if daily is not None else cut_lineage(daily_product_units(star))
-    usual = daily.agg(F.percentile_approx("magnitude", 0.5)).first()[0] or 0
-    per_product = daily.where(F.col("magnitude") <= usual + 1).groupBy(
-        "product_id", sunday_week_start("order_placement_date").alias("week_start")
-    ).agg(F.sum("units").alias("units"))
+    most = daily.groupBy("product_id").agg(
+        (F.percentile("order_qty", 0.5, F.col("lines")) * MOST_TIMES_USUAL).cast("long").alias("most"))
+    per_product = daily.groupBy(
+        "product_id", sunday_week_start("order_placement_date").alias("week_start"), "order_qty"
+    ).agg(F.sum("lines").alias("lines")).join(most, "product_id").groupBy("product_id", "week_start").agg(
+        F.sum(F.least("order_qty", "most") * F.col("lines")).alias("units"))
     products = star.products.groupBy("product_id").agg(F.min(standard_label("category")).alias("category"))
     return per_product.join(products, "product_id").groupBy("category", "week_start").agg(F.sum("units").alias("units"))
 

@@ -1,7 +1,9 @@
 """Forecast shape and held-out quality of the lateness model."""
 
+import datetime as dt
 import math
 import os
+from types import SimpleNamespace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -42,6 +44,17 @@ def test_forecast_matches_brute_force_line_fit(spark, data_dir):
         assert math.isclose(r.forecast_units, expected, rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_bulk_orders_count_and_typing_errors_are_limited(spark):
+    # made-up orders: product B is sold in bulk, and one order of A has a mistyped quantity
+    day = dt.date(2024, 1, 3)
+    lines = [("A", day, 20)] * 9 + [("A", day, 2_000), ("A", day, 20_000_000)] + [("B", day, 5_000)] * 3
+    star = SimpleNamespace(
+        current_lines=spark.createDataFrame(lines, "product_id string, order_placement_date date, order_qty int"),
+        products=spark.createDataFrame([("A", "Dairy"), ("B", "Grain")], "product_id string, category string"))
+    units = {r.category: r.units for r in forecast.weekly_category_units(star).collect()}
+    assert units == {"Dairy": 9 * 20 + 2_000 + 2_000, "Grain": 15_000}
+
+
 def test_risk_scores_open_lines_and_beat_base_rate_on_held_out_lines(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     star = Star(spark, folder)
