@@ -56,10 +56,15 @@ def feed_stream(spark: SparkSession, path: str, table: str, file_glob: str | Non
     return reader.parquet(path)
 
 
+def table_status(spark: SparkSession, root: str, table: str):
+    """The file system's entry for ``<root>/<table>.parquet``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+
+
 def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Stream ``<root>/<table>.parquet``, whether that is one file or a folder of part files."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+    if table_status(spark, root, table).isDirectory():
         return feed_stream(spark, table_path(root, table), table)
     return feed_stream(spark, root, table, f"{table}.parquet")
 
@@ -305,22 +310,29 @@ def alerts_table(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- reports over a source folder
 
 
-def _output(spark: SparkSession, name: str, root: str, output: str | None) -> str:
-    """The stream's own folder, the same on every call, so that a restart resumes where the last run stopped."""
+def _output(spark: SparkSession, name: str, root: str, table: str, output: str | None) -> str:
+    """The stream's own folder, the same on every call, so that a restart resumes where the last run stopped.
+
+    A stream never reads a path twice.  A table stored as one file grows by
+    being replaced, so each state of the file has a folder of its own, within
+    ``output`` if that is given.
+    """
     source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    return output or f"{shared_root(spark)}/streams/{name}/{source}"
+    folder = output or f"{shared_root(spark)}/streams/{name}/{source}"
+    status = table_status(spark, root, table)
+    return folder if status.isDirectory() else f"{folder}/{status.getModificationTime()}-{status.getLen()}"
 
 
 def stream_ingest_order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts into a clean line table plus a quarantine table."""
-    output = _output(spark, "order_lines", root, output)
+    output = _output(spark, "order_lines", root, "fact_order_lines", output)
     ingest_order_lines(table_stream(spark, root, "fact_order_lines"), output)
     return spark.read.schema(CLEAN_ORDER_LINES).parquet(f"{output}/lines")
 
 
 def stream_upsert_order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts into the current-lines table."""
-    output = _output(spark, "current_lines", root, output)
+    output = _output(spark, "current_lines", root, "fact_order_lines", output)
     stream = typed_lines(table_stream(spark, root, "fact_order_lines"))
     upsert_changes(stream, ["order_id", "product_id"], output)
     return with_line_flags(current_from_changes(spark, output, ["order_id", "product_id"], LINE_COLUMNS))
@@ -328,7 +340,7 @@ def stream_upsert_order_lines(spark: SparkSession, root: str, output: str | None
 
 def stream_upsert_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the order roll-up feed into the current-orders table."""
-    output = _output(spark, "current_orders", root, output)
+    output = _output(spark, "current_orders", root, "fact_orders_aggregate", output)
     stream = typed_orders(table_stream(spark, root, "fact_orders_aggregate"))
     upsert_changes(stream, ["order_id"], output)
     return current_from_changes(spark, output, ["order_id"], ORDER_COLUMNS)
@@ -336,7 +348,7 @@ def stream_upsert_orders(spark: SparkSession, root: str, output: str | None = No
 
 def stream_daily_service_levels(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream order outcomes into daily OT / IF / OTIF levels, correcting re-sent orders."""
-    output = _output(spark, "daily_levels", root, output)
+    output = _output(spark, "daily_levels", root, "fact_orders_aggregate", output)
     stream = typed_orders(table_stream(spark, root, "fact_orders_aggregate"))
     daily_levels_stream(stream, output)
     return daily_levels_table(spark, output)
@@ -344,6 +356,6 @@ def stream_daily_service_levels(spark: SparkSession, root: str, output: str | No
 
 def stream_late_line_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts and keep one alert per order delivered late."""
-    output = _output(spark, "late_alerts", root, output)
+    output = _output(spark, "late_alerts", root, "fact_order_lines", output)
     alert_stream(table_stream(spark, root, "fact_order_lines"), output)
     return alerts_table(spark, output)

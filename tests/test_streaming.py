@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from compare import multiset_diff, spark_rows
 from pyspark.sql import Window
@@ -148,3 +149,20 @@ def test_streams_read_folders_and_resume(spark, data_dir, scratch):
         assert expected, stream.__name__
         for _ in range(2):
             assert sorted(map(str, stream(spark, folder).collect())) == expected, stream.__name__
+
+
+def test_streams_read_a_replaced_file(spark, data_dir, scratch):
+    """New rows of a table stored as one file arrive by replacing the file."""
+    source, folder = os.path.join(data_dir, "sf0.001"), f"{scratch}/replaced"
+    os.makedirs(folder)
+    for given in (None, f"{scratch}/replaced-output"):
+        for share in (0.5, 1.0):
+            for table in ("fact_order_lines", "fact_orders_aggregate"):
+                rows = pq.read_table(f"{source}/{table}.parquet")
+                pq.write_table(rows.slice(0, int(len(rows) * share)), f"{folder}/{table}.parquet")
+            for i, stream in enumerate((streams.stream_ingest_order_lines, streams.stream_upsert_order_lines,
+                                        streams.stream_upsert_orders, streams.stream_daily_service_levels,
+                                        streams.stream_late_line_alerts)):
+                found = sorted(map(str, stream(spark, folder, given and f"{given}/{i}").collect()))
+                if share == 1.0:
+                    assert found == sorted(map(str, stream(spark, source).collect())), stream.__name__
