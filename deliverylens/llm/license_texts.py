@@ -1,4 +1,6 @@
-"""Notices by which texts declare their licence, by SPDX identifier."""
+"""Full texts and notices by which texts declare their licence, by SPDX identifier."""
+
+from importlib.resources import files
 
 LICENSES = {
     "MIT": [
@@ -18,19 +20,73 @@ LICENSES = {
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
         CONDITIONS OF ANY KIND, either express or implied.""",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ],
+    "MPL-1.1": [
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+        not use this file except in compliance with the License.""",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
+    "CC0-1.0": [
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+        to this work.""",
     ],
-    "CC-BY-4.0": ["""This work is licensed under a Creative Commons Attribution 4.0 International License."""],
-    "BSD-2-Clause": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met""",
+    "AGPL-3.0": [
+        """Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+        prominently offer all users interacting with it remotely through a computer network (if your version
+        supports such interaction) an opportunity to receive the Corresponding Source of your version""",
     ],
+    "ISC": ["Released under the ISC License.", "Licensed under the ISC License."],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License."],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+LICENSES["MIT"].append("Licensed under the MIT License.")
+
+for kind, short, versions in (("General", "GPL", ("2.0", "3.0")), ("Lesser General", "LGPL", ("2.1", "3.0")),
+                              ("Affero General", "AGPL", ("3.0",))):
+    for version in versions:
+        number = version.removesuffix(".0")
+        LICENSES.setdefault(f"{short}-{version}", []).extend([
+            f"This work is licensed under the GNU {kind} Public License, version {number}.",
+            f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+            {kind} Public License as published by the Free Software Foundation, either version {number} of the License,
+            or (at your option) any later version.""",
+            f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+            {kind} Public License version {number} as published by the Free Software Foundation."""])
+
+for code, kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                   ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                   ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    LICENSES[f"CC-{code}-4.0"] = [
+        f"This work is licensed under a Creative Commons {kind} 4.0 International License.",
+        f"Creative Commons {kind} 4.0 International Public License"]
+
+for name, notices in LICENSES.items():
+    if any(c.isdigit() for c in name):
+        notices.append(f"Licensed under {name}.")
+        notices.append(f"SPDX-License-Identifier: {name}")
+    text = files(__package__).joinpath("full_texts", f"{name}.txt")
+    if text.is_file():
+        notices.append(text.read_text(encoding="utf-8"))
+
+#: Words that tell a licence from its relatives.  Those that a notice has itself must be in the passage that it matches.
+TELLING = {
+    "MIT": ["this permission notice shall be included"],
+    "ISC": ["provided that the above copyright notice"],
+    "BSD-3-Clause": ["neither the name"],
+    "GPL-2.0": ["GNU General Public License", "version 2"],
+    "GPL-3.0": ["GNU General Public License", "version 3"],
+    "LGPL-2.1": ["Lesser General Public License", "version 2.1"],
+    "LGPL-3.0": ["Lesser General Public License", "version 3"],
+    "AGPL-3.0": ["Affero General Public License", "version 3"],
+    "CC-BY-SA-4.0": ["ShareAlike"],
+}
+#: Words that only relatives of a licence have.
+FOREIGN = {
+    "BSD-2-Clause": ["neither the name"],
+    "GPL-3.0": ["remote network interaction"],
+    "CC-BY-SA-4.0": ["NonCommercial"],
 }

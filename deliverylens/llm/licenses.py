@@ -6,7 +6,7 @@ window and a notice their smallest shingle hash.  One agreement in twelve makes
 a notice a candidate: at a similarity of 0.5, the worst that a notice with a
 quarter of its shingles changed can meet between two windows, that is missed
 once in 4,000 times.  How many of the notice's shingles the text really
-contains then settles the match.
+contains then settles the match, and the words that tell related licences apart.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from deliverylens.llm.corpus import key_type, map_batches, read_table, texts
 from deliverylens.llm.decontamination import WORDS
 from deliverylens.llm.fingerprints import grams, mixed
-from deliverylens.llm.license_texts import LICENSES
+from deliverylens.llm.license_texts import FOREIGN, LICENSES, TELLING
 
 SHINGLE, BANDS = 5, 12
 SEEDS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -40,47 +40,71 @@ def minima(shingles: np.ndarray, widths: list[int]) -> Iterator[tuple[np.ndarray
         yield at, np.minimum(lowest[at], lowest[at + size - span])
 
 
+def has(codes: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words ``phrase`` follow each other in ``codes``."""
+    return bool(np.isin(grams(phrase, len(phrase)), grams(codes, len(phrase))).any())
+
+
+def best_of(matches: list[dict]) -> list[dict]:
+    """Of matches that share over half of the shorter one, only that with most shingles."""
+    kept: list[dict] = []
+    for match in sorted(matches, key=lambda m: (-m["shingles"], m["start"], m["license"])):
+        if all(2 * (min(match["stop"], k["stop"]) - max(match["start"], k["start"]))
+               <= min(match["stop"] - match["start"], k["stop"] - k["start"]) for k in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: (m["start"], m["stop"], m["license"]))
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, containment: float = 0.75) -> DataFrame:
     """Find licence notices: doc_id, licenses, matches.
 
     A notice matches where a passage of its length and an eighth more on either
     side contains at least ``containment`` of its distinct 5-word shingles.
     Letters and digits make words, A-Z in lower case.  ``matches`` lists licence, first word, end
-    and containment of the best passage of each stretch of matching windows;
+    and containment of the best passage of each stretch of matching windows, and
+    of overlapping notices the one that explains most of the text;
     ``licenses`` the distinct licences in order.  Returns one row per input row;
     null and empty texts match nothing.  Notices need five words at least.
     """
-    known = []
+    known: dict[int, list] = {}
     for name, versions in notices.items():
-        for shingles in (grams(WORDS(v.encode()), SHINGLE) for v in versions):
+        for codes in (WORDS(v.encode()) for v in versions):
+            shingles = grams(codes, SHINGLE)
             _, bands = next(minima(shingles, [len(shingles)]))
-            known.append((name, len(shingles), np.unique(shingles), bands[0]))
-    widths = sorted({width for _, width, _, _ in known})
+            telling = [p for p in (WORDS(t.encode()) for t in TELLING.get(name, [])) if has(codes, p)]
+            foreign = [WORDS(t.encode()) for t in FOREIGN.get(name, [])]
+            known.setdefault(len(shingles), []).append((name, np.unique(shingles), bands[0], telling, foreign))
+    every = np.unique(np.concatenate([wanted for group in known.values() for _, wanted, *_ in group]))
+    # a text with fewer shingles than this cannot match any notice of that length
+    least = {width: containment * min(len(wanted) for _, wanted, *_ in known[width]) for width in sorted(known)}
 
     def matches(codes: np.ndarray) -> list[dict]:
         shingles, out = grams(codes, SHINGLE), []
-        if not len(shingles):
+        # most texts share no shingle with any notice
+        if not (every[np.minimum(np.searchsorted(every, shingles), len(every) - 1)] == shingles).any():
             return out
-        for width, (at, lowest) in zip(widths, minima(shingles, widths)):
+        widths = [width for width, fewest in least.items() if fewest <= len(shingles)]
+        for width, (at, lowest) in zip(widths, minima(shingles, widths) if widths else ()):
             size, step = min(width, len(shingles)), max(1, width // 8)
-            for name, own, wanted, bands in known:
-                if own != width:
-                    continue
+            for name, wanted, bands, telling, foreign in known[width]:
                 best = None
                 for start in at[(lowest == bands).any(axis=1)].tolist():
                     first, last = max(0, start - step), min(len(shingles), start + size + step)
                     inside = np.flatnonzero(np.isin(shingles[first:last], wanted))
-                    share = len(np.unique(shingles[first:last][inside])) / len(wanted)
-                    if share < containment:
+                    n = len(np.unique(shingles[first:last][inside]))
+                    if n < containment * len(wanted):
+                        continue
+                    found = {"license": name, "start": first + int(inside[0]), "shingles": n,
+                             "stop": first + int(inside[-1]) + SHINGLE, "containment": n / len(wanted)}
+                    passage = codes[found["start"]:found["stop"]]
+                    if not all(has(passage, p) for p in telling) or any(has(passage, p) for p in foreign):
                         continue
-                    found = {"license": name, "start": first + int(inside[0]),
-                             "stop": first + int(inside[-1]) + SHINGLE, "containment": share}
                     if best and found["start"] < best["stop"]:
-                        if share > best["containment"]:
+                        if n > best["shingles"]:
                             best.update(found)
                     else:
                         out.append(best := found)
-        return sorted(out, key=lambda m: (m["start"], m["stop"], m["license"]))
+        return [{k: v for k, v in m.items() if k != "shingles"} for m in best_of(out)]
 
     def step(batch: pa.RecordBatch):
         yield {"doc_id": batch.column("doc_id"),
