@@ -59,6 +59,40 @@ def derive_line_flags(fact_order_lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_order_lines(fact_order_lines: DataFrame) -> DataFrame:
+    """Landed lines that name an order and a product, with typed dates."""
+    return fact_order_lines.where(
+        F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    ).select(
+        "order_id", "product_id", "customer_id",
+        parse_long_date("order_placement_date").alias("order_placement_date"),
+        parse_long_date("agreed_delivery_date").alias("agreed_delivery_date"),
+        parse_long_date("actual_delivery_date").alias("actual_delivery_date"),
+        "order_qty", "delivery_qty", "load_ts",
+    )
+
+
+def typed_orders(fact_orders_aggregate: DataFrame) -> DataFrame:
+    """Landed rows of the roll-up feed that name an order, with a typed placement date."""
+    return fact_orders_aggregate.where(F.col("order_id").isNotNull()).select(
+        "order_id", "customer_id",
+        parse_short_date("order_placement_date").alias("order_placement_date"),
+        "on_time", "in_full", "otif", "load_ts",
+    )
+
+
+def with_line_flags(lines: DataFrame) -> DataFrame:
+    """Typed lines with their on-time, in-full and OTIF flags."""
+    flags = line_flags(F.col("actual_delivery_date"), F.col("agreed_delivery_date"),
+                       F.col("delivery_qty"), F.col("order_qty"))
+    return lines.select(
+        "order_id", "product_id", "customer_id", "order_placement_date",
+        "agreed_delivery_date", "actual_delivery_date", "order_qty", "delivery_qty",
+        flags["on_time"].alias("on_time"), flags["in_full"].alias("in_full"),
+        flags["otif"].alias("otif"), "load_ts",
+    )
+
+
 def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the newest ``load_ts`` per key, merging equal-instant rows column by column."""
     values = [c for c in rows.columns if c not in keys and c != "load_ts"]
@@ -74,24 +108,9 @@ def current_order_lines(fact_order_lines: DataFrame) -> DataFrame:
     Rows without an order or product id are left out.  Flags are recomputed
     from the merged version, so they are never NULL.
     """
-    typed = fact_order_lines.where(
-        F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
-    ).select(
-        "order_id", "product_id", "customer_id",
-        parse_long_date("order_placement_date").alias("order_placement_date"),
-        parse_long_date("agreed_delivery_date").alias("agreed_delivery_date"),
-        parse_long_date("actual_delivery_date").alias("actual_delivery_date"),
-        "order_qty", "delivery_qty", "load_ts",
-    )
+    typed = typed_order_lines(fact_order_lines)
     current = latest_versions(typed, ["order_id", "product_id"])
-    flags = line_flags(F.col("actual_delivery_date"), F.col("agreed_delivery_date"),
-                       F.col("delivery_qty"), F.col("order_qty"))
-    return current.select(
-        "order_id", "product_id", "customer_id", "order_placement_date",
-        "agreed_delivery_date", "actual_delivery_date", "order_qty", "delivery_qty",
-        flags["on_time"].alias("on_time"), flags["in_full"].alias("in_full"),
-        flags["otif"].alias("otif"), "load_ts",
-    )
+    return with_line_flags(current)
 
 
 def current_orders(fact_orders_aggregate: DataFrame) -> DataFrame:
@@ -100,9 +119,5 @@ def current_orders(fact_orders_aggregate: DataFrame) -> DataFrame:
     The short placement date is parsed; NULL flags stay NULL.  Rows without
     an order id are left out.
     """
-    typed = fact_orders_aggregate.where(F.col("order_id").isNotNull()).select(
-        "order_id", "customer_id",
-        parse_short_date("order_placement_date").alias("order_placement_date"),
-        "on_time", "in_full", "otif", "load_ts",
-    )
+    typed = typed_orders(fact_orders_aggregate)
     return latest_versions(typed, ["order_id"])

@@ -28,20 +28,27 @@ def daily_product_units(star: Star) -> DataFrame:
     return lines.groupBy("product_id", "order_placement_date", "order_qty").agg(F.count("*").alias("lines"))
 
 
-def weekly_category_units(star: Star, daily: DataFrame | None = None) -> DataFrame:
-    """Ordered units per (category, week_start) of current lines.
+def weekly_product_units(daily: DataFrame) -> DataFrame:
+    """Ordered units per (product_id, week_start).
 
     A quantity over a hundred times its product's median is a typing error and
-    counts as that much.  A product listed twice counts once, under the
-    alphabetically first of its categories in standard spelling.
+    counts as that much.
     """
-    daily = daily if daily is not None else cut_lineage(daily_product_units(star))
     most = daily.groupBy("product_id").agg(
         (F.percentile("order_qty", 0.5, F.col("lines")) * MOST_TIMES_USUAL).cast("long").alias("most"))
-    per_product = daily.groupBy(
+    return daily.groupBy(
         "product_id", sunday_week_start("order_placement_date").alias("week_start"), "order_qty"
     ).agg(F.sum("lines").alias("lines")).join(most, "product_id").groupBy("product_id", "week_start").agg(
         F.sum(F.least("order_qty", "most") * F.col("lines")).alias("units"))
+
+
+def weekly_category_units(star: Star, daily: DataFrame | None = None) -> DataFrame:
+    """Ordered units per (category, week_start) of current lines.
+
+    A product listed twice counts once, under the alphabetically first of its
+    categories in standard spelling.
+    """
+    per_product = weekly_product_units(daily if daily is not None else cut_lineage(daily_product_units(star)))
     products = star.products.groupBy("product_id").agg(F.min(standard_label("category")).alias("category"))
     return per_product.join(products, "product_id").groupBy("category", "week_start").agg(F.sum("units").alias("units"))
 

@@ -148,7 +148,7 @@ def service_levels(orders: DataFrame, *by) -> DataFrame:
 
 def service_levels_daily(spark: SparkSession, root: str) -> DataFrame:
     """Orders and OT / IF / OTIF rates per placement day (a NULL date is its own group)."""
-    return service_levels(Star(spark, root).current_orders, "order_placement_date")
+    return Star(spark, root).order_tables.levels()
 
 
 def monthly_service_levels(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,7 @@ from deliverylens.operators.quality import (
     labelled,
     long_date_audit,
     null_profile,
-    order_line_failures,
-    order_rollup_failures,
     orphan_rows,
-    quarantine,
 )
 from deliverylens.plans.star import Star
 from deliverylens.sources.warehouse import store
@@ -128,17 +125,16 @@ def date_text_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw order lines failing validation, each with its first failed check."""
-    lines = RawTables(spark, root).fact_order_lines
-    passing, failing = quarantine(lines, order_line_failures(lines))
-    store("order_lines_valid", passing)
-    return store("order_lines_quarantine", failing)
+    """The quarantine table of the line extracts: failing rows, each with its first failed check.
+
+    It grows with the lasting tables; rows that pass are kept in the current lines.
+    """
+    return Star(spark, root).line_tables.quarantine()
 
 
 def quarantine_orders_aggregate(spark: SparkSession, root: str) -> DataFrame:
-    """Raw roll-up feed rows failing validation, each with its first failed check."""
-    orders = RawTables(spark, root).fact_orders_aggregate
-    return store("orders_aggregate_quarantine", quarantine(orders, order_rollup_failures(orders))[1])
+    """The quarantine table of the roll-up feed: failing rows, each with its first failed check."""
+    return Star(spark, root).order_tables.quarantine()
 
 
 def reconcile_order_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from deliverylens.plans.sql_common import (
     ROLLED_UP_ORDERS_CTE,
     long_date_sql,
     short_date_sql,
+    standard_label_sql,
     strip_sql,
     utc,
     weekday_sql,
@@ -153,20 +154,10 @@ SELECT order_id, customer_id, order_placement_date, on_time, in_full, otif, {utc
 FROM current_orders"""
 
 
-def _label(expr: str) -> str:
-    single = f"regexp_replace({strip_sql(expr)}, '\\s+', ' ', 'g')"
-    return (f"(SELECT string_agg(upper(left(w, 1)) || lower(substr(w, 2)), ' ') "
-            f"FROM unnest(string_split({single}, ' ')) AS t(w))")
-
-
-def _label_or_null(expr: str) -> str:
-    return f"CASE WHEN {expr} IS NULL THEN NULL WHEN {strip_sql(expr)} = '' THEN '' ELSE {_label(expr)} END"
-
-
-STANDARDIZE_PRODUCT_LABELS = f"""SELECT {_label_or_null('product_name')} AS product_name, product_id,
-       {_label_or_null('category')} AS category
+STANDARDIZE_PRODUCT_LABELS = f"""SELECT {standard_label_sql('product_name')} AS product_name, product_id,
+       {standard_label_sql('category')} AS category
 FROM dim_products"""
 
-STANDARDIZE_CUSTOMER_LABELS = f"""SELECT customer_id, {_label_or_null('customer_name')} AS customer_name,
-       {_label_or_null('city')} AS city
+STANDARDIZE_CUSTOMER_LABELS = f"""SELECT customer_id, {standard_label_sql('customer_name')} AS customer_name,
+       {standard_label_sql('city')} AS city
 FROM dim_customers"""

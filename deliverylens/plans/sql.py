@@ -7,7 +7,16 @@ The streaming jobs end in the same tables as their batch counterparts.
 
 from __future__ import annotations
 
-from deliverylens.plans import jobs_sql, lines_sql, orders_sql, quality_sql, targets_sql
+from deliverylens.plans import (
+    dispatch_sql,
+    jobs_sql,
+    lines_sql,
+    orders_sql,
+    quality_sql,
+    refresh_sql,
+    targets_sql,
+    trends_sql,
+)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -73,6 +82,15 @@ def oracle_queries() -> dict[str, str]:
         "quarantine_order_lines": quality_sql.QUARANTINE_ORDER_LINES,
         "quarantine_orders_aggregate": quality_sql.QUARANTINE_ORDERS_AGGREGATE,
         "reconcile_order_rollup": quality_sql.RECONCILE_ORDER_ROLLUP,
+        "daily_warehouse_refresh": refresh_sql.DAILY_WAREHOUSE_REFRESH,
+        "open_backlog_by_city": dispatch_sql.OPEN_BACKLOG_BY_CITY,
+        "otif_failure_causes": dispatch_sql.OTIF_FAILURE_CAUSES,
+        "supplier_lead_time_by_city": dispatch_sql.SUPPLIER_LEAD_TIME_BY_CITY,
+        "lateness_by_delivery_load": dispatch_sql.LATENESS_BY_DELIVERY_LOAD,
+        "service_levels_as_known": trends_sql.SERVICE_LEVELS_AS_KNOWN,
+        "otif_control_chart": trends_sql.OTIF_CONTROL_CHART,
+        "retention_by_service_level": trends_sql.RETENTION_BY_SERVICE_LEVEL,
+        "target_attainment_by_chain": trends_sql.TARGET_ATTAINMENT_BY_CHAIN,
         "ingest_raw_tables": jobs_sql.INGEST_RAW_TABLES,
         "build_clean_star": jobs_sql.BUILD_CLEAN_STAR,
         "csv_round_trip": jobs_sql.CSV_ROUND_TRIP,

@@ -58,6 +58,16 @@ def pct_sql(num: str, den: str) -> str:
     return f"(CAST({hundredths_sql(num, den)} AS DOUBLE) / 100.0)"
 
 
+def _label(expr: str) -> str:
+    single = f"regexp_replace({strip_sql(expr)}, '\\s+', ' ', 'g')"
+    return (f"(SELECT string_agg(upper(left(w, 1)) || lower(substr(w, 2)), ' ') "
+            f"FROM unnest(string_split({single}, ' ')) AS t(w))")
+
+
+def standard_label_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN NULL WHEN {strip_sql(expr)} = '' THEN '' ELSE {_label(expr)} END"
+
+
 def week_label_sql(expr: str) -> str:
     week = f"((dayofyear({expr}) + dayofweek(date_trunc('year', {expr})) + 1 - 2) // 7 + 1)"
     return f"('W ' || CAST({week} AS VARCHAR))"

@@ -2,9 +2,9 @@
 
 Reports never read the raw facts directly: the order feed and the line
 extracts carry repeats and superseded versions, so every report starts from
-the current state of each order or line (see ``operators.current``).  A
-``Star`` builds those DataFrames lazily and once per instance, so a report
-that needs both current lines and the rolled-up orders resolves versions once.
+the stored current state of each order or line (see ``plans.refresh``).  A
+``Star`` first takes in what has landed since the last run, if anything, and
+only for the feed that a report needs.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens.operators.cleaning import clean_calendar, clean_targets
-from deliverylens.operators.current import current_order_lines, current_orders
+from deliverylens.operators.merging import ORDER_LINES, ORDERS, FeedTables
 from deliverylens.operators.rollup import rollup_orders
+from deliverylens.plans.refresh import refreshed
 from deliverylens.sources.tables import RawTables
 
 
@@ -27,13 +28,23 @@ class Star:
         self.root = root
         self.raw = RawTables(spark, root)
 
+    @cached_property
+    def order_tables(self) -> FeedTables:
+        """The lasting tables of the order roll-up feed."""
+        return refreshed(self.spark, self.root, ORDERS)
+
+    @cached_property
+    def line_tables(self) -> FeedTables:
+        """The lasting tables of the line extracts."""
+        return refreshed(self.spark, self.root, ORDER_LINES)
+
     @cached_property
     def current_orders(self) -> DataFrame:
-        return current_orders(self.raw.fact_orders_aggregate)
+        return self.order_tables.current()
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        return current_order_lines(self.raw.fact_order_lines)
+        return self.line_tables.current()
 
     @cached_property
     def rolled_up_orders(self) -> DataFrame:

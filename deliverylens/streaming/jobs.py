@@ -6,34 +6,27 @@ restarted at any time.  Results after the whole feed equal the batch jobs'.
 
 Sinks and delivery guarantees:
 
-* appends (``stream_ingest_order_lines``, the daily deltas) use Spark's
-  Parquet file sink, which commits every micro-batch exactly once through its
-  metadata log;
-* keyed upserts keep the current row of each key in the streaming state
-  store (a JVM aggregation of ``max(struct(load_ts, column))``, which picks the
-  newest version and merges equal-instant ties column by column).  Every
-  micro-batch appends the rows of the keys it changed to a change log; the
-  current table is the newest row per key of that log.  A micro-batch that
-  is replayed after a failure appends identical rows, which the per-key read
-  absorbs, so no key is ever lost or doubled;
-* daily service levels retract an order's old contribution and add its new
-  one when a newer version lands, so a re-sent order moves from its old day
-  to its new one.  The versions live in the JVM state store; the retraction
-  is computed per micro-batch with window and aggregate expressions.
+* appends (``stream_ingest_order_lines``) use Spark's Parquet file sink, which
+  commits every micro-batch exactly once through its metadata log;
+* current lines, current orders and daily service levels are the lasting tables
+  of ``operators.merging``: every micro-batch is merged into them and switched in
+  by one commit that carries its number, so no row is lost or written twice;
+* alerts are appended as parts named by a commit and folded together regularly.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.dates import parse_long_date, parse_short_date
+from deliverylens.functions.dates import parse_long_date
 from deliverylens.operators.cleaning import clean_order_lines
-from deliverylens.operators.current import line_flags
+from deliverylens.operators.merging import ORDER_LINES, ORDERS, Feed, FeedTables
 from deliverylens.operators.quality import order_line_failures, with_reason
-from deliverylens.plans.rates import FLAGS, rate
+from deliverylens.sources.commits import commit, last_commit
 from deliverylens.sources.schemas import CLEAN_ORDER_LINES, RAW_SCHEMAS
 from deliverylens.sources.tables import table_path
 from deliverylens.sources.warehouse import shared_root
@@ -107,170 +100,31 @@ def ingest_order_lines(stream: DataFrame, output: str, available_now: bool = Tru
         _run(q)
 
 
-# ---------------------------------------------------------------- keyed upserts
+# ---------------------------------------------------------------- lasting tables
 
 
-def _newest_per_column(keys: list[str], values: list[str]) -> list[Column]:
-    return [F.max(F.struct(F.col("load_ts").alias("ts"), F.col(c).alias("v"))).alias(c)
-            for c in values]
+def keep_tables(stream: DataFrame, feed: Feed, output: str, available_now: bool = True) -> None:
+    """Merge every micro-batch of a raw feed into its lasting tables in ``output``.
 
-
-def _unpack(keys: list[str], values: list[str]) -> list[Column]:
-    return [F.col(k) for k in keys] + [F.col(f"{c}.v").alias(c) for c in values]
-
-
-def upsert_changes(stream: DataFrame, keys: list[str], output: str, available_now: bool = True) -> None:
-    """Maintain the newest version of every key; append changed keys per micro-batch."""
-    values = [c for c in stream.columns if c not in keys]
-    current = stream.groupBy(*keys).agg(*_newest_per_column(keys, values))
-    current = current.select(*_unpack(keys, values))
-    prepare_output(stream.sparkSession, f"{output}/changes",
-                   current.withColumn("batch_id", F.lit(0).cast("long")).schema)
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{output}/changes")
-
-    writer = (current.writeStream.outputMode("update").foreachBatch(append_batch)
-              .option("checkpointLocation", f"{output}/_checkpoints/upsert"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    _run(writer.start())
-
-
-def current_from_changes(spark: SparkSession, output: str, keys: list[str],
-                         columns: list[str]) -> DataFrame:
-    """The upserted table: newest row per key in the change log."""
-    changes = spark.read.parquet(f"{output}/changes")
-    values = [c for c in columns if c not in keys]
-    merged = changes.groupBy(*keys).agg(*_newest_per_column(keys, values))
-    return merged.select(*_unpack(keys, values)).select(*columns)
-
-
-def typed_orders(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("order_id").isNotNull()).select(
-        "order_id", "customer_id",
-        parse_short_date("order_placement_date").alias("order_placement_date"),
-        "on_time", "in_full", "otif", "load_ts")
-
-
-def typed_lines(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "order_id", "product_id", "customer_id",
-        parse_long_date("order_placement_date").alias("order_placement_date"),
-        parse_long_date("agreed_delivery_date").alias("agreed_delivery_date"),
-        parse_long_date("actual_delivery_date").alias("actual_delivery_date"),
-        "order_qty", "delivery_qty", "load_ts")
-
-
-ORDER_COLUMNS = ["order_id", "customer_id", "order_placement_date", "on_time", "in_full",
-                 "otif", "load_ts"]
-LINE_COLUMNS = ["order_id", "product_id", "customer_id", "order_placement_date",
-                "agreed_delivery_date", "actual_delivery_date", "order_qty", "delivery_qty",
-                "load_ts"]
-
-
-def with_line_flags(lines: DataFrame) -> DataFrame:
-    flags = line_flags(F.col("actual_delivery_date"), F.col("agreed_delivery_date"),
-                       F.col("delivery_qty"), F.col("order_qty"))
-    return lines.select(
-        "order_id", "product_id", "customer_id", "order_placement_date", "agreed_delivery_date",
-        "actual_delivery_date", "order_qty", "delivery_qty",
-        flags["on_time"].alias("on_time"), flags["in_full"].alias("in_full"),
-        flags["otif"].alias("otif"), "load_ts")
-
-
-# ---------------------------------------------------------------- daily service levels
-
-DELTA_COLUMNS = ["order_placement_date", "orders", "on_time_sum", "on_time_n", "in_full_sum",
-                 "in_full_n", "otif_sum", "otif_n"]
-DELTA_SCHEMA = ("order_placement_date date, orders long, on_time_sum long, on_time_n long, "
-                "in_full_sum long, in_full_n long, otif_sum long, otif_n long, batch_id long")
-_VERSION_FIELDS = ["order_placement_date", *FLAGS]
-
-
-def _contribution(prefix: str, sign: int) -> list[Column]:
-    """An order version's share of its day: one order and its non-null flags."""
-    cols = [F.col(f"{prefix}order_placement_date").alias("order_placement_date"),
-            F.lit(sign).cast("long").alias("orders")]
-    for f in FLAGS:
-        flag = F.col(f"{prefix}{f}")
-        cols += [(F.coalesce(flag, F.lit(0)) * sign).cast("long").alias(f"{f}_sum"),
-                 F.when(flag.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(f"{f}_n")]
-    return cols
-
-
-def order_deltas(landed: DataFrame) -> DataFrame:
-    """Per-day changes caused by the orders updated in one micro-batch.
-
-    ``landed`` holds, per updated order, every version landed so far, each
-    stamped with the time of the micro-batch that brought it.  The current
-    version is the newest of all (equal instants merged column by column);
-    the previous one is the newest among versions from earlier micro-batches.
-    An order whose day and flags did not change contributes nothing;
-    otherwise its previous contribution is retracted and the current added.
-    """
-    rows = landed.select("order_id", F.explode("versions").alias("v")).select("order_id", "v.*")
-    by_order = Window.partitionBy("order_id")
-    earlier = F.col("batch_ts") < F.max("batch_ts").over(by_order)
-    rows = rows.select(
-        "*", earlier.alias("earlier"),
-        F.max("load_us").over(by_order).alias("newest_all"),
-        F.max(F.when(earlier, F.col("load_us"))).over(by_order).alias("newest_earlier"))
-    at_newest = F.col("load_us") == F.col("newest_all")
-    at_earlier_newest = F.col("earlier") & (F.col("load_us") == F.col("newest_earlier"))
-    versions = rows.groupBy("order_id").agg(
-        F.max(F.col("earlier").cast("int")).alias("seen_before"),
-        *[F.max(F.when(at_newest, F.col(c))).alias(f"cur_{c}") for c in _VERSION_FIELDS],
-        *[F.max(F.when(at_earlier_newest, F.col(c))).alias(f"prev_{c}") for c in _VERSION_FIELDS])
-    unchanged = F.lit(True)
-    for c in _VERSION_FIELDS:
-        unchanged = unchanged & F.col(f"cur_{c}").eqNullSafe(F.col(f"prev_{c}"))
-    changed = versions.where(~((F.col("seen_before") == 1) & unchanged))
-    added = changed.select(*_contribution("cur_", 1))
-    retracted = changed.where(F.col("seen_before") == 1).select(*_contribution("prev_", -1))
-    per_day = added.unionByName(retracted).groupBy("order_placement_date").agg(
-        *[F.sum(c).alias(c) for c in DELTA_COLUMNS[1:]])
-    return per_day.select(*DELTA_COLUMNS)
-
-
-def daily_levels_stream(orders: DataFrame, output: str, available_now: bool = True) -> None:
-    """Append per-day deltas of the daily service levels, one set per micro-batch.
-
-    The state store keeps every landed version of every order, stamped with
-    its micro-batch time (``current_timestamp()`` is the micro-batch's trigger
-    time in a stream and is logged, so a replayed batch sees the same value).
-    A replayed batch appends the same rows again; readers drop the repeats.
+    The stored rows are the only state, so it does not grow when rows are sent
+    again.  The commit of a micro-batch carries its number: one that is replayed
+    after a failure finds itself committed and changes nothing.
     """
-    spark = orders.sparkSession
-    stamped = orders.select("order_id", F.struct(
-        F.current_timestamp().alias("batch_ts"), F.unix_micros("load_ts").alias("load_us"),
-        *[F.col(c) for c in _VERSION_FIELDS]).alias("v"))
-    landed = stamped.groupBy("order_id").agg(F.collect_set("v").alias("versions"))
-    prepare_output(spark, f"{output}/deltas", DELTA_SCHEMA)
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        order_deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "append").parquet(f"{output}/deltas")
-
-    writer = (landed.writeStream.outputMode("update").foreachBatch(append_batch)
-              .option("checkpointLocation", f"{output}/_checkpoints/daily"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tables = FeedTables(batch.sparkSession, output, feed)
+        while tables.record.get("taken", {}).get("batch", -1) < batch_id:
+            tables.take(batch, {"batch": batch_id})
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/_checkpoints/merge")
     writer = writer.trigger(availableNow=True) if available_now else writer
     _run(writer.start())
 
 
-def daily_levels_table(spark: SparkSession, output: str) -> DataFrame:
-    """Daily service levels from the accumulated deltas (replayed batches counted once)."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{output}/deltas").distinct()
-    days = deltas.groupBy("order_placement_date").agg(
-        *[F.sum(c).alias(c) for c in DELTA_COLUMNS[1:]]).where(F.col("orders") > 0)
-    return days.select(
-        "order_placement_date", F.col("orders").alias("total_orders"),
-        rate("on_time").alias("ot_pct"), rate("in_full").alias("if_pct"), rate("otif").alias("otif_pct"))
-
-
 # ---------------------------------------------------------------- late line alerts
 
-ALERT_COLUMNS = ["order_id", "customer_id", "max_days_late", "first_alert_ts"]
+ALERTS = "order_id string, customer_id long, max_days_late int, first_alert_ts timestamp"
+#: Parts that the alert table may consist of before they are folded into one.
+UNFOLDED_PARTS = 8
 
 
 def alerting_rows(stream: DataFrame) -> DataFrame:
@@ -284,29 +138,38 @@ def alerting_rows(stream: DataFrame) -> DataFrame:
 
 def alert_stream(stream: DataFrame, output: str, available_now: bool = True) -> None:
     """One alert row per late order, kept up to date as later rows land."""
-    alerts = alerting_rows(stream).groupBy("order_id").agg(
-        F.max("customer_id").alias("customer_id"), F.max("days_late").alias("max_days_late"),
-        F.min("load_ts").alias("first_alert_ts"))
-    prepare_output(stream.sparkSession, f"{output}/changes",
-                   alerts.withColumn("batch_id", F.lit(0).cast("long")).schema)
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{output}/changes")
-
-    writer = (alerts.writeStream.outputMode("update").foreachBatch(append_batch)
-              .option("checkpointLocation", f"{output}/_checkpoints/alerts"))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        number, record = last_commit(spark, output)
+        if record.get("batch", -1) >= batch_id:
+            return  # replayed after a failure
+        parts, alerts = record.get("parts", []), merged_alerts(alerting_rows(batch).withColumn("first_alert_ts", F.col("load_ts")))
+        if len(parts) >= UNFOLDED_PARTS:
+            alerts, parts = merged_alerts(alerts.unionByName(alerts_table(spark, output)), "max_days_late"), []
+        part = f"alerts/{uuid.uuid4().hex}"
+        alerts.write.parquet(f"{output}/{part}")
+        if not commit(spark, output, number + 1, {"batch": batch_id, "parts": [*parts, part]}):
+            raise RuntimeError(f"another stream writes to {output}")
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", f"{output}/_checkpoints/alerts")
     writer = writer.trigger(availableNow=True) if available_now else writer
     _run(writer.start())
 
 
-def alerts_table(spark: SparkSession, output: str) -> DataFrame:
-    changes = spark.read.parquet(f"{output}/changes")
-    return changes.groupBy("order_id").agg(
-        F.max("customer_id").alias("customer_id"), F.max("max_days_late").alias("max_days_late"),
+def merged_alerts(rows: DataFrame, days_late: str = "days_late") -> DataFrame:
+    """One alert per order: the longest delay and the first landing of a late line."""
+    return rows.groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"), F.max(days_late).alias("max_days_late"),
         F.min("first_alert_ts").alias("first_alert_ts"))
 
 
+def alerts_table(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that the stream has committed."""
+    parts = [f"{output}/{part}" for part in last_commit(spark, output)[1].get("parts", [])]
+    rows = spark.read.schema(ALERTS).parquet(*parts) if parts else spark.createDataFrame([], ALERTS)
+    return merged_alerts(rows, "max_days_late")
+
+
 # ---------------------------------------------------------------- reports over a source folder
 
 
@@ -333,25 +196,22 @@ def stream_ingest_order_lines(spark: SparkSession, root: str, output: str | None
 def stream_upsert_order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the line extracts into the current-lines table."""
     output = _output(spark, "current_lines", root, "fact_order_lines", output)
-    stream = typed_lines(table_stream(spark, root, "fact_order_lines"))
-    upsert_changes(stream, ["order_id", "product_id"], output)
-    return with_line_flags(current_from_changes(spark, output, ["order_id", "product_id"], LINE_COLUMNS))
+    keep_tables(table_stream(spark, root, "fact_order_lines"), ORDER_LINES, output)
+    return FeedTables(spark, output, ORDER_LINES).current()
 
 
 def stream_upsert_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream the order roll-up feed into the current-orders table."""
     output = _output(spark, "current_orders", root, "fact_orders_aggregate", output)
-    stream = typed_orders(table_stream(spark, root, "fact_orders_aggregate"))
-    upsert_changes(stream, ["order_id"], output)
-    return current_from_changes(spark, output, ["order_id"], ORDER_COLUMNS)
+    keep_tables(table_stream(spark, root, "fact_orders_aggregate"), ORDERS, output)
+    return FeedTables(spark, output, ORDERS).current()
 
 
 def stream_daily_service_levels(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream order outcomes into daily OT / IF / OTIF levels, correcting re-sent orders."""
     output = _output(spark, "daily_levels", root, "fact_orders_aggregate", output)
-    stream = typed_orders(table_stream(spark, root, "fact_orders_aggregate"))
-    daily_levels_stream(stream, output)
-    return daily_levels_table(spark, output)
+    keep_tables(table_stream(spark, root, "fact_orders_aggregate"), ORDERS, output)
+    return FeedTables(spark, output, ORDERS).levels()
 
 
 def stream_late_line_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

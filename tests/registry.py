@@ -1,6 +1,21 @@
 """Report name to library function, for the tests."""
 
-from deliverylens.plans import approx, categories, cleaning, forecast, jobs, lines, orders, quality, risk, targets
+from deliverylens.plans import (
+    approx,
+    categories,
+    cleaning,
+    dispatch,
+    forecast,
+    jobs,
+    lines,
+    orders,
+    quality,
+    refresh,
+    risk,
+    stock,
+    targets,
+    trends,
+)
 from deliverylens.streaming import jobs as streams
 
 REPORTS = {
@@ -70,6 +85,16 @@ REPORTS = {
     "quarantine_order_lines": quality.quarantine_order_lines,
     "quarantine_orders_aggregate": quality.quarantine_orders_aggregate,
     "reconcile_order_rollup": quality.reconcile_order_rollup,
+    "daily_warehouse_refresh": refresh.daily_warehouse_refresh,
+    "open_backlog_by_city": dispatch.open_backlog_by_city,
+    "otif_failure_causes": dispatch.otif_failure_causes,
+    "supplier_lead_time_by_city": dispatch.supplier_lead_time_by_city,
+    "lateness_by_delivery_load": dispatch.lateness_by_delivery_load,
+    "service_levels_as_known": trends.service_levels_as_known,
+    "otif_control_chart": trends.otif_control_chart,
+    "retention_by_service_level": trends.retention_by_service_level,
+    "target_attainment_by_chain": trends.target_attainment_by_chain,
+    "product_stock_plan": stock.product_stock_plan,
     "ingest_raw_tables": jobs.ingest_raw_tables,
     "build_clean_star": jobs.build_clean_star,
     "csv_round_trip": jobs.csv_round_trip,

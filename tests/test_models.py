@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 import os
+import random
 from types import SimpleNamespace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from deliverylens.plans import forecast, risk
+from deliverylens.plans import forecast, risk, stock
 from deliverylens.plans.star import Star
 
 
@@ -63,12 +64,63 @@ def test_risk_scores_open_lines_and_beat_base_rate_on_held_out_lines(spark, data
     assert scores.count() == open_lines
     assert scores.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
 
-    delivered, _ = risk.scored_lines(star)
-    train, test = delivered.randomSplit([0.7, 0.3], seed=7)
-    model = risk.late_risk_model().fit(train)
-    scored = model.transform(test).select(
-        "late", vector_to_array("probability")[1].alias("p"))
+    # rates and weights come from the first 18 months, the judgement from the lines after them
+    lines = star.current_lines.where("actual_delivery_date is not null")
+    past = lines.where("order_placement_date < '2024-07-01'")
+    later = lines.where("order_placement_date >= '2024-07-01'").withColumns(
+        {"actual_delivery_date": F.lit(None).cast("date"), "delivery_qty": F.lit(None).cast("int")})
+    train, test = risk.scored_lines(past.unionByName(later), star.products, star.customers)
+    truth = lines.select("order_id", "product_id", (F.col("actual_delivery_date") > F.col("agreed_delivery_date")).cast("int").alias("late"))
+    scored = risk.late_risk_model().fit(train).transform(test).select(
+        "order_id", "product_id", vector_to_array("probability")[1].alias("p")).join(truth, ["order_id", "product_id"]).where("late is not null")
     base = train.agg(F.avg("late")).first()[0]
-    loss = scored.select(F.avg(-(F.col("late") * F.log("p") + (1 - F.col("late")) * F.log(1 - F.col("p"))))).first()[0]
-    base_loss = -(base * math.log(base) + (1 - base) * math.log(1 - base))
-    assert loss <= base_loss + 0.01
+    loss, base_loss = scored.select(*[F.avg(-(F.col("late") * F.log(p) + (1 - F.col("late")) * F.log(1 - p)))
+                                      for p in (F.col("p"), F.lit(base))]).first()
+    assert loss <= base_loss + 0.002
+
+
+def test_risk_follows_the_late_rates_of_customers(spark):
+    # made-up lines: customers with an even number are late 40 % of the time, others 60 %
+    rnd = random.Random(4)
+    day, rows = dt.date(2024, 1, 1), []
+    for i in range(20_000):
+        customer, placed = i % 40, day + dt.timedelta(days=i // 100)
+        late = rnd.random() < (0.6 if customer % 2 else 0.4)
+        delivered = i < 19_000
+        rows.append((str(i), i % 7, customer, placed, placed + dt.timedelta(days=2),
+                     placed + dt.timedelta(days=2 + late) if delivered else None, 10, 10 if delivered else None))
+    lines = spark.createDataFrame(rows, "order_id string, product_id long, customer_id long, order_placement_date date, "
+                                  "agreed_delivery_date date, actual_delivery_date date, order_qty int, delivery_qty int")
+    products = spark.createDataFrame([(i, "Dairy") for i in range(7)], "product_id long, category string")
+    customers = spark.createDataFrame([(i, "Surat") for i in range(40)], "customer_id long, city string")
+    train, open_lines = risk.scored_lines(lines, products, customers)
+    scored = risk.late_risk_model().fit(train).transform(open_lines)
+    found = dict(scored.groupBy(F.col("customer_id") % 2).agg(F.avg(vector_to_array("probability")[1])).collect())
+    assert abs(found[0] - 0.4) < 0.04 and abs(found[1] - 0.6) < 0.04
+
+
+def test_stock_covers_held_out_weeks_as_often_as_promised(spark, data_dir):
+    folder, as_of = os.path.join(data_dir, "sf0.1"), dt.date(2024, 9, 28)
+    plan = stock.product_stock_plan(spark, folder, service_level=0.9, as_of=as_of).where("covered")
+    actual = forecast.weekly_product_units(forecast.daily_product_units(Star(spark, folder)))
+    judged = plan.join(actual, ["product_id", "week_start"], "left")
+    share, rows, first = judged.agg(F.avg((F.coalesce("units", F.lit(0)) <= F.col("stock_units")).cast("int")), F.count("*"),
+                                    F.min("week_start")).first()
+    assert first == dt.date(2024, 9, 29) and rows > 1000
+    assert 0.87 < share < 0.94
+
+
+def test_stock_matches_a_count_over_every_week(spark, scratch, monkeypatch):
+    # made-up orders of three products over 20 weeks; the last one is too new for a promise
+    rnd, first = random.Random(3), dt.date(2024, 1, 7)
+    units = {p: {w: rnd.randrange(1, 50) for w in range(start, 20) if rnd.random() < 0.7 or w == start} for p, start in ((1, 0), (2, 4), (3, 15))}
+    rows = [(p, first + dt.timedelta(days=7 * w), n) for p, weeks in units.items() for w, n in weeks.items()]
+    rows.append((1, first + dt.timedelta(days=7 * 20), 9))  # an incomplete week
+    lines = spark.createDataFrame(rows, "product_id long, order_placement_date date, order_qty int")
+    monkeypatch.setattr(stock, "Star", lambda *_: SimpleNamespace(current_lines=lines))
+    found = {r.product_id: (r.stock_units, round(r.expected_units, 6), r.covered)
+             for r in stock.product_stock_plan(spark, "", service_level=0.8).where(F.col("week_start") == "2024-05-26").collect()}
+    for product, weeks in units.items():
+        demand = sorted((weeks.get(w, 0) for w in range(min(weeks), 20)), reverse=True)
+        above = math.floor((len(demand) + 1) * 0.2 + 1e-9)
+        assert found[product] == (demand[max(above, 1) - 1], round(sum(demand) / len(demand), 6), above > 0)

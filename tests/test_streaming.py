@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from deliverylens.operators.cleaning import clean_order_lines
 from deliverylens.operators.current import current_order_lines, current_orders
+from deliverylens.operators.merging import ORDER_LINES, ORDERS, FeedTables
 from deliverylens.plans.orders import service_levels
+from deliverylens.sources.commits import last_commit
 from deliverylens.sources.tables import read_raw
 from deliverylens.streaming import jobs as streams
 
@@ -60,8 +62,7 @@ def _run_in_two_sessions_of_work(spark, scratch, source, table, start_job, read_
 def test_upsert_orders_restart(spark, scratch, source):
     got = _run_in_two_sessions_of_work(
         spark, scratch, source, "fact_orders_aggregate",
-        lambda s, out: streams.upsert_changes(streams.typed_orders(s), ["order_id"], out),
-        lambda out: streams.current_from_changes(spark, out, ["order_id"], streams.ORDER_COLUMNS),
+        lambda s, out: streams.keep_tables(s, ORDERS, out), lambda out: FeedTables(spark, out, ORDERS).current(),
         "orders")
     _same(got, current_orders(read_raw(spark, source, "fact_orders_aggregate")))
 
@@ -69,9 +70,7 @@ def test_upsert_orders_restart(spark, scratch, source):
 def test_upsert_lines_restart(spark, scratch, source):
     got = _run_in_two_sessions_of_work(
         spark, scratch, source, "fact_order_lines",
-        lambda s, out: streams.upsert_changes(streams.typed_lines(s), ["order_id", "product_id"], out),
-        lambda out: streams.with_line_flags(streams.current_from_changes(
-            spark, out, ["order_id", "product_id"], streams.LINE_COLUMNS)),
+        lambda s, out: streams.keep_tables(s, ORDER_LINES, out), lambda out: FeedTables(spark, out, ORDER_LINES).current(),
         "lines")
     _same(got, current_order_lines(read_raw(spark, source, "fact_order_lines")))
 
@@ -79,8 +78,7 @@ def test_upsert_lines_restart(spark, scratch, source):
 def test_daily_levels_restart(spark, scratch, source):
     got = _run_in_two_sessions_of_work(
         spark, scratch, source, "fact_orders_aggregate",
-        lambda s, out: streams.daily_levels_stream(streams.typed_orders(s), out),
-        lambda out: streams.daily_levels_table(spark, out),
+        lambda s, out: streams.keep_tables(s, ORDERS, out), lambda out: FeedTables(spark, out, ORDERS).levels(),
         "daily")
     expected = service_levels(current_orders(read_raw(spark, source, "fact_orders_aggregate")),
                               "order_placement_date")
@@ -109,33 +107,34 @@ def test_alerts_restart(spark, scratch, source):
     assert got.count() == got.select("order_id").distinct().count()
 
 
-def test_replayed_batch_is_counted_once(spark, scratch, source):
-    output = f"{scratch}/daily_replay"
-    stream = streams.typed_orders(streams.feed_stream(
-        spark, source, "fact_orders_aggregate", "fact_orders_aggregate.parquet"))
-    streams.daily_levels_stream(stream, output)
-    before = streams.daily_levels_table(spark, output)
-    before_rows = spark_rows(before)
-    deltas = spark.read.schema(streams.DELTA_SCHEMA).parquet(f"{output}/deltas")
-    first = deltas.agg(F.min("batch_id")).first()[0]
-    # Simulate the sink re-running the first micro-batch after a failure.
-    deltas.where(F.col("batch_id") == first).write.mode("append").parquet(f"{output}/deltas")
-    extra, missing = multiset_diff(spark_rows(streams.daily_levels_table(spark, output)), before_rows)
-    assert not extra and not missing
-
-
-def test_order_moving_day_is_retracted(spark):
-    import datetime as dt
-    # Invented versions of two orders: O1 re-sent with a new day and flags, O2 re-sent unchanged.
-    b1, b2 = dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 2, 0, 0)
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 5)
-    rows = [("O1", [(b1, 10, d1, 0, 0, 0), (b2, 20, d2, 1, 1, 1)]),
-            ("O2", [(b1, 10, d1, 1, 0, 0), (b2, 20, d1, 1, 0, 0)])]
-    schema = ("order_id string, versions array<struct<batch_ts:timestamp, load_us:long, "
-              "order_placement_date:date, on_time:int, in_full:int, otif:int>>")
-    deltas = {r.order_placement_date: r for r in streams.order_deltas(spark.createDataFrame(rows, schema)).collect()}
-    assert (deltas[d1].orders, deltas[d1].on_time_sum, deltas[d1].on_time_n) == (-1, 0, -1)
-    assert (deltas[d2].orders, deltas[d2].on_time_sum, deltas[d2].otif_sum) == (1, 1, 1)
+def test_replayed_and_repeated_batches_leave_no_trace(spark, scratch, source):
+    output, landing = f"{scratch}/repeats", f"{scratch}/repeats-landing"
+    rows = spark.read.parquet(f"{source}/fact_orders_aggregate.parquet").coalesce(1)
+    stored = []
+    for _ in range(3):  # the same rows arrive again and again
+        rows.write.mode("append").parquet(landing)
+        streams.keep_tables(streams.feed_stream(spark, landing, "fact_orders_aggregate"), ORDERS, output)
+        tables = FeedTables(spark, output, ORDERS)
+        stored.append((tables.record["current"], sorted(spark_rows(tables.levels()), key=str), tables.stored().count()))
+    assert stored[0] == stored[1] == stored[2]
+
+    number, taken = tables.number, tables.record["taken"]
+    restarted = f"{scratch}/repeats-restarted"  # a new checkpoint runs the first micro-batch once more
+    os.rename(f"{output}/_checkpoints", restarted)
+    streams.keep_tables(streams.feed_stream(spark, landing, "fact_orders_aggregate"), ORDERS, output)
+    again = FeedTables(spark, output, ORDERS)
+    assert (again.number, again.record["taken"]) == (number, taken)
+
+
+def test_alerts_are_folded_together(spark, scratch, source, monkeypatch):
+    monkeypatch.setattr(streams, "UNFOLDED_PARTS", 2)
+    base = f"{scratch}/folded"
+    os.makedirs(f"{base}/watched")
+    _land(spark, _land_in_slices(spark, source, "fact_order_lines", base, 6), f"{base}/watched")
+    streams.alert_stream(streams.feed_stream(spark, f"{base}/watched", "fact_order_lines", max_files_per_trigger=1), f"{base}/out")
+    assert len(last_commit(spark, f"{base}/out")[1]["parts"]) <= 2
+    late = streams.alerting_rows(read_raw(spark, source, "fact_order_lines"))
+    _same(streams.alerts_table(spark, f"{base}/out"), streams.merged_alerts(late.withColumn("first_alert_ts", F.col("load_ts"))))
 
 
 def test_streams_read_folders_and_resume(spark, data_dir, scratch):
