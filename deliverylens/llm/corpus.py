@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from deliverylens.sources.commits import remove_own
 from deliverylens.sources.warehouse import shared_root
 
 #: Lower-cases A-Z in UTF-8 bytes and leaves all others alone.
@@ -90,13 +91,29 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = 4_000_000) ->
         start = stop
 
 
+#: Spark's setting that frees a query's shuffle files as soon as its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored once in the cluster's shared checkpoint folder and read back.
 
     Cuts the lineage: a lost executor costs a read of the table, not its whole
-    history, and a result that is used twice is computed once.
+    history, and a result that is used twice is computed once.  The shuffle files
+    behind it are not needed again and are freed at once.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that this run has :func:`written` and that nothing reads any more."""
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        remove_own(table.sparkSession, folder)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm.corpus import LOWER, Cache, key_type, map_batches, read_table, slices, texts
+from deliverylens.llm.corpus import LOWER, Cache, discard, key_type, map_batches, read_table, slices, texts, written
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(
@@ -124,7 +124,16 @@ def common_words(docs: DataFrame, size: int = 30_000) -> dict[str, int]:
             yield {"word": [word.decode() for word in kept], "n": list(kept.values())}
 
     counted = map_batches(texts(docs).select("text"), count, "word string, n long")
-    rows = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
+    counted = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    # only words from some frequency on, in steps of 4 %, go to the driver
+    step = F.floor(F.log("n") * 25).alias("step")
+    least, seen = 0, 0
+    for row in counted.groupBy(step).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        least, seen = row.step, seen + row.words
+        if seen >= size:
+            break
+    rows = counted.where(step >= least).orderBy(F.desc("n"), "word").limit(size).collect()
+    discard(counted)
     return {row.word: rank for rank, row in enumerate(rows)}
 
 
