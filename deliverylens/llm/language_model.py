@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm.corpus import map_batches, read_table, slices, texts, written
+from deliverylens.llm.corpus import discard, map_batches, read_table, slices, texts, written
 from deliverylens.llm.fingerprints import BITS, Bitmap, WordReader, grams, mixed, slots
 
 WORDS = WordReader(b" ", lower=False)
@@ -133,6 +133,8 @@ class PairModel:
 
         pair_gains = map_batches(pair_gains, keyed, "key long, n long, gain float")
         self.gains = written(word_gains.union(pair_gains), "gains")
+        discard(counts)
+        discard(words)
         rank = max(0.0, 1 - cached / (known + pairs))
         least = self.gains.agg(F.percentile_approx("n", rank, 10_000)).first()[0] if rank else 0
         common = self.gains.where(n > (least or 0)).select("key", "gain").toArrow().sort_by("key")
@@ -191,8 +193,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, cached: int = 500_000, qu
     """
     own = texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     training = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
-    model = PairModel(written(trusted_texts(own, trusted.where(training)), "trusted"), cached)
+    chosen = written(trusted_texts(own, trusted.where(training)), "trusted")
+    model = PairModel(chosen, cached)
+    discard(chosen)
     scored = written(model.surprise(own), "surprise")
+    discard(model.gains)
     langs = docs.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("lang").alias("lang"))
     scored = scored.join(langs, F.col("id").eqNullSafe(F.col("doc_id")), "left").drop("id")
     held_out = trusted.where(~training).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
