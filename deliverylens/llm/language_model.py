@@ -11,6 +11,8 @@ pairs are also broadcast, which saves most of the join and changes no result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from deliverylens.llm.fingerprints import BITS, Bitmap, WordReader, grams, mixed
 WORDS = WordReader(b" ", lower=False)
 #: Stands for the edge between texts; no word contains it.
 EDGE = b"\n"
+#: Steps in which the gains of word pairs are computed.
+PARTS = 4
 
 
 def spaced(batch: pa.RecordBatch) -> bytes:
@@ -123,16 +127,19 @@ class PairModel:
         base = (F.col("follows") - off) / pairs + unseen * F.exp("spelled")
         word_gains = words.select(F.col("code").alias("key"), "n", (
             F.log(F.col("cut") / n) + F.log(base) - F.col("spelled") - self.unseen).cast("float").alias("gain"))
-        pair_gains = (counts.join(words.select(F.col("code").alias("before"), "cut"), "before")
-                      .join(words.select(F.col("code").alias("word"), base.alias("base")), "word")
-                      .select("before", "word", "n", F.log1p((n - cut) / (F.col("cut") * F.col("base"))).alias("gain")))
-
         def keyed(batch: pa.RecordBatch):
             codes = np.stack([batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word")])
             yield {"key": grams(codes, 2)[0].view(np.int64), "n": batch.column("n"), "gain": batch.column("gain").cast("float")}
 
-        pair_gains = map_batches(pair_gains, keyed, "key long, n long, gain float")
-        self.gains = written(word_gains.union(pair_gains), "gains")
+        starts = words.select(F.col("code").alias("before"), "cut")
+        ends = words.select(F.col("code").alias("word"), base.alias("base"))
+        gains = [written(word_gains, "gains")]
+        for part in range(PARTS):  # one after another, so that their shuffles don't fill the disks together
+            some = counts.where(F.pmod("word", F.lit(PARTS)) == part).join(starts, "before").join(ends, "word").select(
+                "before", "word", "n", F.log1p((n - cut) / (F.col("cut") * F.col("base"))).alias("gain"))
+            gains.append(written(map_batches(some, keyed, "key long, n long, gain float"), "gains"))
+        self.tables = gains
+        self.gains = reduce(DataFrame.union, gains)
         discard(counts)
         discard(words)
         rank = max(0.0, 1 - cached / (known + pairs))
@@ -181,7 +188,7 @@ class PairModel:
             F.col("n_words") > 0, -F.col("log_p") / (F.col("n_words") + 1)).alias("surprise"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, cached: int = 500_000, quantile: float = 0.98) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, cached: int = 2_000_000, quantile: float = 0.98) -> DataFrame:
     """Tell documents that read like trusted text: doc_id, lang, n_words, perplexity, good.
 
     ``trusted`` lists the doc_id of trusted documents.  Four fifths of them, by
@@ -197,7 +204,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, cached: int = 500_000, qu
     model = PairModel(chosen, cached)
     discard(chosen)
     scored = written(model.surprise(own), "surprise")
-    discard(model.gains)
+    for table in model.tables:
+        discard(table)
     langs = docs.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("lang").alias("lang"))
     scored = scored.join(langs, F.col("id").eqNullSafe(F.col("doc_id")), "left").drop("id")
     held_out = trusted.where(~training).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
