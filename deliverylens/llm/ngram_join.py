@@ -7,7 +7,7 @@ start.
 
 Groups of thousands of near copies share whole prefixes.  Comparing every pair
 would be quadratic and is not needed to find connected groups: first each set
-is compared with the smallest set id under each gram, then with the least
+is compared with one that leads many of its grams, then with the least
 altered copy.  Only then, under grams where several groups still meet, are the
 members outside the main group compared with everyone in other groups.
 """
@@ -211,12 +211,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = texts(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     own, counts = members(docs)
     shared = written(shared_prefixes(docs, counts, percent), "prefixes")
+    # of the sets that lead its grams, each set is compared with the one that it shares most of them with
     first = (shared.select(F.struct("id", "n", "place").alias("x"), F.col("lead").alias("y"))
-             .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent)))
+             .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent))
+             .groupBy("x.id", F.col("y.id").alias("other")).agg(F.count("*").alias("grams"))
+             .groupBy("id").agg(F.max_by("other", F.struct("grams", "other")).alias("other")))
     bits = own.groupBy("id").agg(*(F.first(p).alias(p) for p in PARITIES))
     weights = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("weight"))
     ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-    found = linked(first.select(*ordered), docs, percent)
+    found = linked(first.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), docs, percent)
     groups = connected_components(found)
     for pairs, about in ((with_hubs, weights), (outside_main, bits)):
         more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), docs, percent)
