@@ -24,7 +24,7 @@ from deliverylens.llm.fingerprints import BITS, Bitmap, WordReader, grams, mixed
 WORDS = WordReader(b" ", lower=False)
 #: Stands for the edge between texts; no word contains it.
 EDGE = b"\n"
-#: Steps in which the gains of word pairs are computed.
+#: Parts in which word pairs and documents are looked up.
 PARTS = 4
 
 
@@ -149,7 +149,11 @@ class PairModel:
         self.rare = self.gains.where(n <= (least or 0)).select("key", "gain")
 
     def surprise(self, docs: DataFrame) -> DataFrame:
-        """Log of the perplexity per document: doc_id, n_words, surprise (null without words)."""
+        """Log of the perplexity per document: doc_id, n_words, surprise (null without words).
+
+        Documents are scored in parts, one after another, so that the words to
+        look up don't fill the disks together.
+        """
         slot = F.shiftrightunsigned("key", 64 - BITS).alias("slot")
         known = docs.sparkSession.sparkContext.broadcast(Bitmap.of(self.rare.select(slot)))
         spelling, common, unseen = self.spelling, self.common, self.unseen
@@ -180,12 +184,16 @@ class PairModel:
                        "n": np.repeat([0, 1], [len(size), more]), "n_words": np.append(size - 1, np.zeros(more, np.int64)),
                        "log_p": np.append(log_p, np.zeros(more))}
 
-        rows = map_batches(docs, step, "doc_id long, key long, n int, n_words int, log_p double")
-        summed = rows.join(self.rare, "key", "left").groupBy("doc_id").agg(
-            F.sum("n_words").alias("n_words"),
-            F.sum(F.col("log_p") + F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("log_p"))
-        return summed.select("doc_id", "n_words", F.when(
-            F.col("n_words") > 0, -F.col("log_p") / (F.col("n_words") + 1)).alias("surprise"))
+        parts = []
+        for part in range(PARTS):
+            some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part)
+            rows = map_batches(some, step, "doc_id long, key long, n int, n_words int, log_p double")
+            summed = rows.join(self.rare, "key", "left").groupBy("doc_id").agg(
+                F.sum("n_words").alias("n_words"),
+                F.sum(F.col("log_p") + F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("log_p"))
+            parts.append(written(summed.select("doc_id", "n_words", F.when(
+                F.col("n_words") > 0, -F.col("log_p") / (F.col("n_words") + 1)).alias("surprise")), "surprise"))
+        return reduce(DataFrame.union, parts)
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, cached: int = 2_000_000, quantile: float = 0.98) -> DataFrame:
@@ -203,7 +211,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, cached: int = 2_000_000,
     chosen = written(trusted_texts(own, trusted.where(training)), "trusted")
     model = PairModel(chosen, cached)
     discard(chosen)
-    scored = written(model.surprise(own), "surprise")
+    scored = model.surprise(own)
     for table in model.tables:
         discard(table)
     langs = docs.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("lang").alias("lang"))
