@@ -31,7 +31,7 @@ WORDS = WordReader(SPACE, lower=True)
 #: log2 of the number of counters that tell common grams from rare ones
 COUNTERS = 17
 #: Columns with 64 parity bits each
-PARITIES = ("p0", "p1", "p2", "p3")
+PARITIES = tuple(f"p{i}" for i in range(16))
 
 
 def gram_set(text: bytes) -> np.ndarray:
@@ -50,8 +50,8 @@ def counters(hashes: np.ndarray) -> np.ndarray:
 
 
 def parities(found: np.ndarray) -> np.ndarray:
-    """256 bits, of which each gram flips one."""
-    flipped = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    """1,024 bits, of which each gram flips one."""
+    flipped = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
     return np.packbits(flipped.astype(np.uint8)).view(np.int64)
 
 
@@ -138,15 +138,18 @@ def possible(a: str, b: str, percent: int) -> F.Column:
 def differing(a: str, b: str, percent: int) -> F.Column:
     """Suffix filter: whether the parities of two sets leave it open that they link.
 
-    Each gram flips one of 256 bits, so at least as many grams differ as bits do.
+    Each gram flips one of 1,024 bits, so at least as many grams differ as bits do.
     """
     bits = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITIES)
     return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough; each is compared once."""
-    pairs = written(pairs.distinct(), "pairs")
+def linked(pairs: DataFrame, docs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough; the suffix filter spares most others the comparison."""
+    own = F.struct("n", *PARITIES)
+    pairs = (pairs.distinct().join(bits.select(F.col("id").alias("a"), own.alias("x")), "a")
+             .join(bits.select(F.col("id").alias("b"), own.alias("y")), "b").where(differing("x", "y", percent)))
+    pairs = written(pairs.select("a", "b"), "pairs")
     if pairs.isEmpty():
         return pairs
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
@@ -173,13 +176,13 @@ def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return written(map_batches(both, compare, "a long, b long"), "linked")
 
 
-def meeting(shared: DataFrame, groups: DataFrame, about: DataFrame) -> DataFrame:
-    """Grams under which several groups still meet: gram, root, and ``x``, a set with its columns of ``about``."""
+def meeting(shared: DataFrame, groups: DataFrame, weights: DataFrame) -> DataFrame:
+    """Grams under which several groups still meet: gram, root, and ``x``, a set with its weight."""
     placed = (shared.drop("lead").join(groups, shared.id == groups.node, "left")
               .withColumn("root", F.coalesce("root", "id")).drop("node"))
     several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    x = F.struct("id", "n", "place", *about.columns[1:])
-    return placed.join(several.select("gram"), "gram").join(about, "id").select("gram", "root", x.alias("x"))
+    x = F.struct("id", "n", "place", "weight")
+    return placed.join(several.select("gram"), "gram").join(weights, "id").select("gram", "root", x.alias("x"))
 
 
 def with_hubs(placed: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +199,7 @@ def outside_main(placed: DataFrame, percent: int) -> DataFrame:
     rest = (placed.join(main, "gram").where("root <> main")
             .select("gram", F.col("root").alias("other"), F.col("x").alias("y")))
     return placed.join(rest, "gram").where(
-        (F.col("root") != F.col("other")) & possible("x", "y", percent) & differing("x", "y", percent))
+        (F.col("root") != F.col("other")) & possible("x", "y", percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -216,13 +219,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
              .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent))
              .groupBy("x.id", F.col("y.id").alias("other")).agg(F.count("*").alias("grams"))
              .groupBy("id").agg(F.max_by("other", F.struct("grams", "other")).alias("other")))
-    bits = own.groupBy("id").agg(*(F.first(p).alias(p) for p in PARITIES))
+    bits = written(own.groupBy("id").agg(F.first("n_shingles").alias("n"), *(F.first(p).alias(p) for p in PARITIES)), "bits")
     weights = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("weight"))
     ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-    found = linked(first.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), docs, percent)
+    found = linked(first.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), docs, bits, percent)
     groups = connected_components(found)
-    for pairs, about in ((with_hubs, weights), (outside_main, bits)):
-        more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), docs, percent)
+    for pairs in (with_hubs, outside_main):
+        more = linked(pairs(meeting(shared, groups, weights), percent).select(*ordered), docs, bits, percent)
         if not more.isEmpty():
             found = found.union(more)
             groups = connected_components(found)
