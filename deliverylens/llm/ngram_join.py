@@ -14,12 +14,13 @@ members outside the main group compared with everyone in other groups.
 
 from __future__ import annotations
 
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliverylens.llm.components import connected_components
@@ -32,6 +33,8 @@ WORDS = WordReader(SPACE, lower=True)
 COUNTERS = 17
 #: Columns with 64 parity bits each
 PARITIES = tuple(f"p{i}" for i in range(16))
+#: The same folded into a quarter, for sets that are listed under many grams
+FOLDED = PARITIES[:4]
 
 
 def gram_set(text: bytes) -> np.ndarray:
@@ -128,19 +131,19 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFr
             .select("gram", "id", "n", "place", F.coalesce("lead", "least").alias("lead")))
 
 
-def possible(a: str, b: str, percent: int) -> F.Column:
+def possible(a: str, b: str, percent: int) -> Column:
     """Length and positional filter: whether sets of these sizes that share a gram at these places can link."""
     (n, i), (m, j) = ((F.col(f"{x}.n"), F.col(f"{x}.place")) for x in (a, b))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
         (100 + percent) * (F.least(i, j) + F.least(n - i, m - j)) >= percent * (n + m))
 
 
-def differing(a: str, b: str, percent: int) -> F.Column:
+def differing(a: str, b: str, percent: int, parities: tuple[str, ...] = PARITIES) -> Column:
     """Suffix filter: whether the parities of two sets leave it open that they link.
 
-    Each gram flips one of 1,024 bits, so at least as many grams differ as bits do.
+    Each gram flips one bit, so at least as many grams differ as bits do.
     """
-    bits = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITIES)
+    bits = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in parities)
     return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
@@ -176,13 +179,13 @@ def linked(pairs: DataFrame, docs: DataFrame, bits: DataFrame, percent: int) ->
     return written(map_batches(both, compare, "a long, b long"), "linked")
 
 
-def meeting(shared: DataFrame, groups: DataFrame, weights: DataFrame) -> DataFrame:
-    """Grams under which several groups still meet: gram, root, and ``x``, a set with its weight."""
+def meeting(shared: DataFrame, groups: DataFrame, about: DataFrame) -> DataFrame:
+    """Grams under which several groups still meet: gram, root, and ``x``, a set with its columns of ``about``."""
     placed = (shared.drop("lead").join(groups, shared.id == groups.node, "left")
               .withColumn("root", F.coalesce("root", "id")).drop("node"))
     several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    x = F.struct("id", "n", "place", "weight")
-    return placed.join(several.select("gram"), "gram").join(weights, "id").select("gram", "root", x.alias("x"))
+    x = F.struct("id", "n", "place", *about.columns[1:])
+    return placed.join(several.select("gram"), "gram").join(about, "id").select("gram", "root", x.alias("x"))
 
 
 def with_hubs(placed: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +202,7 @@ def outside_main(placed: DataFrame, percent: int) -> DataFrame:
     rest = (placed.join(main, "gram").where("root <> main")
             .select("gram", F.col("root").alias("other"), F.col("x").alias("y")))
     return placed.join(rest, "gram").where(
-        (F.col("root") != F.col("other")) & possible("x", "y", percent))
+        (F.col("root") != F.col("other")) & possible("x", "y", percent) & differing("x", "y", percent, FOLDED))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -224,8 +227,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
     found = linked(first.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), docs, bits, percent)
     groups = connected_components(found)
-    for pairs in (with_hubs, outside_main):
-        more = linked(pairs(meeting(shared, groups, weights), percent).select(*ordered), docs, bits, percent)
+    folded = bits.select("id", *(reduce(Column.bitwiseXOR, [F.col(p) for p in PARITIES[i::4]]).alias(name)
+                                 for i, name in enumerate(FOLDED)))
+    for pairs, about in ((with_hubs, weights), (outside_main, folded)):
+        more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), docs, bits, percent)
         if not more.isEmpty():
             found = found.union(more)
             groups = connected_components(found)
