@@ -111,3 +111,20 @@ def lateness_by_delivery_load(spark: SparkSession, root: str) -> DataFrame:
     return days.withColumn("load_band", band.cast("int")).groupBy("city", "load_band").agg(
         F.count("*").alias("days"), F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines")
     ).withColumn("late_pct", pct("late_lines", "lines"))
+
+
+def products_short_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often two products of one order run short together, compared with chance.
+
+    Each pair of products that share an order is one row; ``lift`` above 1 points
+    to a shared supply problem.  Pairs are counted before they are shuffled, and a
+    very large order is split between tasks like any skewed join key.
+    """
+    lines = Star(spark, root).current_lines.where("delivery_qty is not null").select(
+        "order_id", "product_id", (F.col("in_full") == 0).cast("long").alias("short"))
+    a, b = (lines.toDF("order_id", f"product_{side}", side) for side in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders"), F.sum("a").alias("a_short"), F.sum("b").alias("b_short"),
+        F.sum(F.col("a") * F.col("b")).alias("both_short"))
+    chance = F.col("a_short").cast("double") * F.col("b_short")
+    return pairs.withColumn("lift", F.when(chance > 0, F.col("both_short").cast("double") * F.col("orders") / chance))

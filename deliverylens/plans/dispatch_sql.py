@@ -50,3 +50,16 @@ banded AS (
 SELECT city, load_band, count(*) AS days, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(late) AS BIGINT) AS late_lines,
        {pct_sql('sum(late)', 'sum(lines)')} AS late_pct
 FROM banded GROUP BY city, load_band"""
+
+PRODUCTS_SHORT_TOGETHER = f"""WITH {CURRENT_LINES_CTE},
+judged AS (
+  SELECT order_id, product_id, in_full = 0 AS short FROM current_lines WHERE delivery_qty IS NOT NULL),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
+         count(*) FILTER (WHERE a.short) AS a_short, count(*) FILTER (WHERE b.short) AS b_short,
+         count(*) FILTER (WHERE a.short AND b.short) AS both_short
+  FROM judged a JOIN judged b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY a.product_id, b.product_id)
+SELECT *, CASE WHEN a_short > 0 AND b_short > 0
+               THEN CAST(both_short AS DOUBLE) * orders / (CAST(a_short AS DOUBLE) * b_short) END AS lift
+FROM pairs"""

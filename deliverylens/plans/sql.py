@@ -13,6 +13,7 @@ from deliverylens.plans import (
     lines_sql,
     orders_sql,
     quality_sql,
+    records_sql,
     refresh_sql,
     targets_sql,
     trends_sql,
@@ -87,6 +88,9 @@ def oracle_queries() -> dict[str, str]:
         "otif_failure_causes": dispatch_sql.OTIF_FAILURE_CAUSES,
         "supplier_lead_time_by_city": dispatch_sql.SUPPLIER_LEAD_TIME_BY_CITY,
         "lateness_by_delivery_load": dispatch_sql.LATENESS_BY_DELIVERY_LOAD,
+        "products_short_together": dispatch_sql.PRODUCTS_SHORT_TOGETHER,
+        "build_customer_master": records_sql.BUILD_CUSTOMER_MASTER,
+        "repair_order_lines": records_sql.REPAIR_ORDER_LINES,
         "service_levels_as_known": trends_sql.SERVICE_LEVELS_AS_KNOWN,
         "otif_control_chart": trends_sql.OTIF_CONTROL_CHART,
         "retention_by_service_level": trends_sql.RETENTION_BY_SERVICE_LEVEL,

@@ -34,6 +34,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, int) and not isinstance(v, bool):

@@ -10,6 +10,7 @@ from deliverylens.plans import (
     lines,
     orders,
     quality,
+    records,
     refresh,
     risk,
     stock,
@@ -90,6 +91,9 @@ REPORTS = {
     "otif_failure_causes": dispatch.otif_failure_causes,
     "supplier_lead_time_by_city": dispatch.supplier_lead_time_by_city,
     "lateness_by_delivery_load": dispatch.lateness_by_delivery_load,
+    "products_short_together": dispatch.products_short_together,
+    "build_customer_master": records.build_customer_master,
+    "repair_order_lines": records.repair_order_lines,
     "service_levels_as_known": trends.service_levels_as_known,
     "otif_control_chart": trends.otif_control_chart,
     "retention_by_service_level": trends.retention_by_service_level,
