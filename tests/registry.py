@@ -7,6 +7,7 @@ from deliverylens.plans import (
     dispatch,
     forecast,
     jobs,
+    lapse,
     lines,
     orders,
     quality,
@@ -103,6 +104,7 @@ REPORTS = {
     "build_clean_star": jobs.build_clean_star,
     "csv_round_trip": jobs.csv_round_trip,
     "weekly_demand_forecast": forecast.weekly_demand_forecast,
+    "customer_lapse_risk": lapse.customer_lapse_risk,
     "late_delivery_risk_scores": risk.late_delivery_risk_scores,
     "stream_ingest_order_lines": streams.stream_ingest_order_lines,
     "stream_upsert_order_lines": streams.stream_upsert_order_lines,
