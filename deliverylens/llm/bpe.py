@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from deliverylens.llm.corpus import key_type, map_batches, read_table, slices, texts
 from deliverylens.llm.merging import merge_pairs
@@ -38,6 +41,14 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> regex.Pattern:
+    """Matches characters that Python's Unicode tables don't know yet, so that it can't tell letters from signs."""
+    runs = groupby(range(sys.maxunicode + 1), lambda c: unicodedata.category(chr(c)) == "Cn")
+    spans = [(run[0], run[-1]) for unknown, own in runs if unknown and (run := list(own))]
+    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in spans) + "]")
+
+
 class WordCodec:
     """Encoder and decoder for a lower-casing byte-level vocabulary with word ends."""
 
@@ -72,6 +83,8 @@ class WordCodec:
         self.proposals = {t.replace(END, "\0"): i for t, i in self.ids.items() if sound[i]}
         self.longest = max(map(len, self.proposals))
         self.letters = byte_letters()
+        self.library = Tokenizer.from_str(definition.decode())
+        self.newer = newer_characters()
         self.words: dict[str, bytes] = {}
         self.limit = limit
 
@@ -142,13 +155,21 @@ class WordCodec:
         # lower-casing goes letter by letter: a capital sigma at a word's end is no exception
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
+    def plain_words(self, text: str) -> list[str]:
+        """Normalised words of a text without special tokens."""
+        if text.isascii() or not self.newer.search(text):
+            return PRE_TOKEN.findall(self.normalize(text))
+        # only the tokenizer's own rules know these characters
+        normal = self.library.normalizer.normalize_str(text)
+        return [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+
     def pre_tokens(self, text: str) -> list[str]:
         """Normalised words, and special tokens as they are."""
         if not self.split or "<" not in text:
-            return PRE_TOKEN.findall(self.normalize(text))
+            return self.plain_words(text)
         out = []
         for piece in self.split.split(text):
-            out += [piece] if piece in self.special else PRE_TOKEN.findall(self.normalize(piece))
+            out += [piece] if piece in self.special else self.plain_words(piece)
         return out
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:

@@ -51,6 +51,7 @@ for kind, short, versions in (("General", "GPL", ("2.0", "3.0")), ("Lesser Gener
         number = version.removesuffix(".0")
         LICENSES.setdefault(f"{short}-{version}", []).extend([
             f"This work is licensed under the GNU {kind} Public License, version {number}.",
+            f"version {number} of the GNU {kind} Public License",
             f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
             {kind} Public License as published by the Free Software Foundation, either version {number} of the License,
             or (at your option) any later version.""",
@@ -63,11 +64,14 @@ for code, kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), (
     LICENSES[f"CC-{code}-4.0"] = [
         f"This work is licensed under a Creative Commons {kind} 4.0 International License.",
         f"Creative Commons {kind} 4.0 International Public License"]
+    LICENSES[f"CC-{code}-3.0"] = [
+        f"This work is licensed under a Creative Commons {kind} 3.0 Unported License.",
+        f"Creative Commons {kind} 3.0 Unported"]
 
 for name, notices in LICENSES.items():
     if any(c.isdigit() for c in name):
         notices.append(f"Licensed under {name}.")
-        notices.append(f"SPDX-License-Identifier: {name}")
+    notices.append(f"SPDX-License-Identifier: {name}")
     text = files(__package__).joinpath("full_texts", f"{name}.txt")
     if text.is_file():
         notices.append(text.read_text(encoding="utf-8"))

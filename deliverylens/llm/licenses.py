@@ -55,6 +55,10 @@ def best_of(matches: list[dict]) -> list[dict]:
     return sorted(kept, key=lambda m: (m["start"], m["stop"], m["license"]))
 
 
+def listed(matches: list[dict]) -> list[dict]:
+    return [{k: v for k, v in m.items() if k != "shingles"} for m in best_of(matches)]
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, containment: float = 0.75) -> DataFrame:
     """Find licence notices: doc_id, licenses, matches.
 
@@ -64,25 +68,33 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, con
     and containment of the best passage of each stretch of matching windows, and
     of overlapping notices the one that explains most of the text;
     ``licenses`` the distinct licences in order.  Returns one row per input row;
-    null and empty texts match nothing.  Notices need five words at least.
+    null and empty texts match nothing.  A notice of fewer than five words is one
+    shingle, which must occur as it is.
     """
     known: dict[int, list] = {}
+    short: list[tuple[str, int, int]] = []
     for name, versions in notices.items():
         for codes in (WORDS(v.encode()) for v in versions):
+            if len(codes) < SHINGLE:
+                short.append((name, len(codes), grams(codes, len(codes))[0]))
+                continue
             shingles = grams(codes, SHINGLE)
             _, bands = next(minima(shingles, [len(shingles)]))
             telling = [p for p in (WORDS(t.encode()) for t in TELLING.get(name, [])) if has(codes, p)]
             foreign = [WORDS(t.encode()) for t in FOREIGN.get(name, [])]
             known.setdefault(len(shingles), []).append((name, np.unique(shingles), bands[0], telling, foreign))
-    every = np.unique(np.concatenate([wanted for group in known.values() for _, wanted, *_ in group]))
+    every = np.unique(np.concatenate([np.zeros(1, np.uint64), *(w for group in known.values() for _, w, *_ in group)]))
     # a text with fewer shingles than this cannot match any notice of that length
     least = {width: containment * min(len(wanted) for _, wanted, *_ in known[width]) for width in sorted(known)}
 
     def matches(codes: np.ndarray) -> list[dict]:
-        shingles, out = grams(codes, SHINGLE), []
+        shingles = grams(codes, SHINGLE)
+        brief = {size: grams(codes, size) for size in {size for _, size, _ in short} if size <= len(codes)}
+        out = [{"license": name, "start": start, "shingles": 1, "stop": start + size, "containment": 1.0}
+               for name, size, code in short if size in brief for start in np.flatnonzero(brief[size] == code).tolist()]
         # most texts share no shingle with any notice
         if not (every[np.minimum(np.searchsorted(every, shingles), len(every) - 1)] == shingles).any():
-            return out
+            return listed(out)
         widths = [width for width, fewest in least.items() if fewest <= len(shingles)]
         for width, (at, lowest) in zip(widths, minima(shingles, widths) if widths else ()):
             size, step = min(width, len(shingles)), max(1, width // 8)
@@ -104,7 +116,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES, con
                             best.update(found)
                     else:
                         out.append(best := found)
-        return [{k: v for k, v in m.items() if k != "shingles"} for m in best_of(out)]
+        return listed(out)
 
     def step(batch: pa.RecordBatch):
         yield {"doc_id": batch.column("doc_id"),

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import map_batches, read_table, written
 
-#: Components are multiples of 1/1024; a level of the index holds 16 neighbouring ones.
-SCALE, LEVEL = 1024, 16
+#: Components are multiples of 1/1024; a level of the index holds 16 neighbouring ones, or more where
+#: a block's components would need over 4,096 levels.
+SCALE, LEVEL, LEVELS = 1024, 16, 4096
 BLOCK = 8192
 
 
@@ -26,7 +27,9 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        level = vectors // LEVEL
+        spread = int((vectors.max(axis=0) - vectors.min(axis=0)).max())
+        self.width = max(LEVEL, spread // LEVELS + 1)
+        level = vectors // self.width
         self.low = level.min(axis=0)
         self.levels = int((level.max(axis=0) - self.low).max()) + 1
         segment = (level - self.low) + np.arange(vectors.shape[1]) * self.levels
@@ -40,9 +43,9 @@ class ImpactIndex:
         n, dims = self.vectors.shape
         if n <= 4 * k:
             return np.arange(n)
-        value = (self.low[:, None] + np.arange(self.levels)) * LEVEL
-        least = np.minimum(query[:, None] * value, query[:, None] * (value + LEVEL - 1))
-        slack = int(np.abs(query).sum()) * (LEVEL - 1)  # lost to quantisation, over all dimensions
+        value = (self.low[:, None] + np.arange(self.levels)) * self.width
+        least = np.minimum(query[:, None] * value, query[:, None] * (value + self.width - 1))
+        slack = int(np.abs(query).sum()) * (self.width - 1)  # lost to quantisation, over all dimensions
         sizes = np.diff(self.edges).reshape(dims, -1)
         impact = least - np.where(sizes > 0, least, np.iinfo(np.int64).max).min(axis=1)[:, None]
         used = np.flatnonzero(sizes.ravel() > 0)
@@ -76,7 +79,7 @@ def packed(vectors: DataFrame) -> DataFrame:
             rows = part.column("embedding").to_pylist()
             dims = max((len(r) for r in rows), default=0)
             if dims:
-                matrix = np.floor(SCALE * np.array([r + [0.0] * (dims - len(r)) for r in rows])).astype("<i4")
+                matrix = np.floor(SCALE * np.array([r + [0.0] * (dims - len(r)) for r in rows])).astype("<i8")
                 yield {"ids": [part.column("vec_id").to_pylist()], "dims": [dims], "components": [matrix.tobytes()]}
 
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -93,14 +96,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     rounded down, so scores are exact integers; shorter vectors end in zeros.
     Ties go to the smaller vec_id, and a query never finds its own vec_id.
     Vectors that are null or hold null, NaN or infinite components take no part,
-    as rows without vec_id; repeated rows are each found.
+    as rows without vec_id; repeated rows are each found.  Scores must fit 64 bits.
     """
 
     def step(batch: pa.RecordBatch):
         for ids, dims, data, query_ids, query_dims, query_data in zip(*(batch.column(c) for c in range(6))):
             width = max(dims.as_py(), query_dims.as_py())
             x, q = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (
-                np.frombuffer(b.as_buffer(), "<i4").reshape(-1, d.as_py()).astype(np.int64)
+                np.frombuffer(b.as_buffer(), "<i8").reshape(-1, d.as_py())
                 for b, d in ((data, dims), (query_data, query_dims))))
             index = ImpactIndex(ids.values.to_numpy(), x)
             out = {"query_id": [], "vec_id": [], "score": []}

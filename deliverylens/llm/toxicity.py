@@ -8,7 +8,8 @@ the threshold beside its features, and MLlib's logistic regression finds
 weights and offsets together.
 
 Features are words and their first four to six letters, which also catch
-inflected forms.
+inflected forms.  They count by their share of the text, so a text that is
+repeated, or longer, is no more toxic.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 from deliverylens.llm.corpus import Cache, map_batches, read_table, texts
 
+#: Shares are counted in words per this many.
+PER = 1000
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -63,10 +66,11 @@ def known_features(ids: dict[str, int]) -> Cache:
 
 
 def counts(text: str | None, known: Cache) -> tuple[np.ndarray, np.ndarray]:
-    """Which features a text has, in order, and the logarithm of one plus how often."""
-    found = Counter(i for word in WORD.findall((text or "").lower()) if (ids := known[word]) for i in ids)
+    """Which features a text has, in order, and the logarithm of one plus how often per thousand words."""
+    words = WORD.findall((text or "").lower())
+    found = Counter(i for word in words if (ids := known[word]) for i in ids)
     at = np.array(sorted(found), np.int64)
-    return at, np.log1p([found[i] for i in at.tolist()])
+    return at, np.log1p([PER * found[i] / len(words) for i in at.tolist()])
 
 
 def telling_terms(examples: DataFrame, terms: int, least: int) -> list[str]:
@@ -97,8 +101,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, examples: int = 8000, terms
 
     Of all labelled documents about ``examples`` are used, chosen by a hash of
     their doc_id.  Labels that are null, or without a document, are left out.
-    The labels do not grade toxic texts, so those with more telling words than
-    the median toxic text form grade 2, the others grade 1.  Without examples of
+    The labels do not grade toxic texts, so those with a larger share of telling
+    words than the median toxic text form grade 2, the others grade 1.  Without examples of
     both kinds the model finds every text clean.
     """
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))

@@ -28,7 +28,10 @@ def test_tells_related_licenses_apart(table):
     docs = [(gpl.format("General", 2), ["GPL-2.0"]), (gpl.format("General", 3), ["GPL-3.0"]),
             (gpl.format("Lesser General", 2.1), ["LGPL-2.1"]), (gpl.format("Affero General", 3), ["AGPL-3.0"]),
             (full["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd nor"), ["BSD-3-Clause"]),
-            ("SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"])]
+            ("SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]), ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+            ("SPDX-License-Identifier: ISC", ["ISC"]), ("SPDX License Identifier", []),
+            ("under version 2 of the GNU General Public License", ["GPL-2.0"]),
+            ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC-BY-SA-3.0"])]
     docs += [(full[name], [name]) for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0",
                                                "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0")]
     found = {r.doc_id: r.licenses for r in find_licenses(table([(i, text) for i, (text, _) in enumerate(docs)])).collect()}

@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from deliverylens.llm.bpe import encode_and_decode
+from deliverylens.llm.bpe import WordCodec, encode_and_decode
 from deliverylens.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -38,6 +38,17 @@ def test_encoding_and_decoding_equal_the_library(table, rows):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_every_character_encodes_as_in_the_library():
+    path = f"{FOLDER}/word_bpe_49k.json"
+    library = Tokenizer.from_file(path)
+    with open(path, "rb") as f:
+        own = WordCodec(f.read())
+    characters = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x32400), *range(0xE0000, 0xE0200))]
+    lines = ["".join(f"a{c}b !{c}! " for c in characters[i:i + 16]) for i in range(0, len(characters), 16)]
+    expected = library.encode_batch(lines, add_special_tokens=False)
+    assert all(np.array_equal(np.frombuffer(ids, "<u4"), e.ids) for ids, e in zip(own.encode(lines), expected))
+
+
 def test_empty_table(table):
     assert count_tokens(table([]), f"{FOLDER}/piece_bpe_32k.model").count() == 0
     assert encode_and_decode(table([]), f"{FOLDER}/word_bpe_49k.json").count() == 0

@@ -21,11 +21,14 @@ def test_odd_rows(table, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (5, None), (999, 1)],
                                    "doc_id long, toxic int")
     model = fit_severity(docs, labels)
-    odd = table([(1, None), (2, ""), (3, "Idiot IDIOT idiot"), (4, "x " * 50000), (None, "idiot"), (6, "idiot")])
+    odd = table([(1, None), (2, ""), (3, "Idiot IDIOT idiot"), (4, "x " * 50000), (None, "idiot"), (6, "idiot"),
+                 (7, "fine words idiot"), (8, "fine words idiot " * 50), (9, "fine words 1 idiot idiot")])
     found = {r.doc_id: r.s for r in odd.select("doc_id", model.severity().alias("s")).collect()}
     assert found[1].p_toxic == found[2].p_toxic == found[4].p_toxic == 0
     assert found[6].p_toxic > 0.5 and found[6] == found[None]
-    assert found[3].expected_severity > found[6].expected_severity
+    # severity is a matter of shares: repeating a text changes nothing, more telling words do
+    assert found[3] == found[6] and found[7] == found[8]
+    assert found[9].expected_severity > found[7].expected_severity
 
 
 def test_nothing_to_learn_from(table, spark):
