@@ -13,10 +13,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm.corpus import key_type, map_batches, read_table, texts
+from deliverylens.llm.corpus import key_type, map_batches, read_table
 from deliverylens.llm.repeats import Block, Passages, merged, repeated_ranges
 
 
@@ -113,13 +113,14 @@ def bytes_kind(window: int) -> Passages:
     return Passages(window, 16, lambda text: np.frombuffer(text, np.uint8), lambda block: search(block, window))
 
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, beside: Column | None = None) -> DataFrame:
     """Remove bytes that repeat smaller documents: doc_id, n_bytes, n_spans, n_removed, spans, kept.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts in a
     document with a smaller doc_id, judged on the texts as they come in.
     ``spans`` are the removed ranges [start, stop), ``kept`` the bytes that
-    stay; they may cut a character in two.
+    stay; they may cut a character in two.  ``beside``, if given, is a value of each
+    row that comes back in a column of that name.
 
     Returns one row per input row.  An empty or null text has no bytes.  Rows
     with the same doc_id never count as repeats of each other and lose what any
@@ -128,9 +129,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 24:
         raise ValueError("windows under 24 bytes would need shorter anchors")
-    rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    keyed = rows.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    ranges = repeated_ranges(keyed, bytes_kind(window))
+    extra = [] if beside is None else [beside.alias("beside")]
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"), *extra)
+    ranges = repeated_ranges(keyed.select("doc", "text"), bytes_kind(window))
 
     def step(batch: pa.RecordBatch):
         out = {"doc_id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "spans": [], "kept": []}
@@ -142,11 +144,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                       [{"start": a, "stop": b} for a, b in spans], kept)
             for name, value in zip(out, values):
                 out[name].append(value)
-        yield out
+        yield out | {c: batch.column(c) for c in batch.schema.names if c == "beside"}
 
     return map_batches(
         keyed.join(ranges, "doc", "left"), step,
-        "doc_id long, n_bytes long, n_removed long, n_spans long, spans array<struct<start:int,stop:int>>, kept binary")
+        "doc_id long, n_bytes long, n_removed long, n_spans long, spans array<struct<start:int,stop:int>>, kept binary"
+        + (f", beside {key_type(keyed, 'beside')}" if extra else ""))
 
 
 def joined(ranges: pa.ListScalar, size: int) -> list[tuple[int, int]]:
