@@ -19,6 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,34 +59,51 @@ def parities(found: np.ndarray) -> np.ndarray:
     return np.packbits(flipped.astype(np.uint8)).view(np.int64)
 
 
+def sketch(found: np.ndarray) -> bytes | None:
+    """More such bits for a set too large for 1,024: one to two for each of its grams."""
+    if len(found) <= 1024:
+        return None
+    size = 1 << (len(found) - 1).bit_length()
+    flipped = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(flipped.astype(np.uint8)).tobytes()
+
+
+def differing_bits(x: pa.BinaryScalar, y: pa.BinaryScalar) -> int:
+    """In how many bits two sketches differ, the longer one folded to the length of the other."""
+    x, y = sorted((np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def least_overlap(n, m, percent: int):
     """The smallest intersection of sets of n and m elements at which they link."""
     return -(-percent * (n + m) // (100 + percent))
 
 
 def members(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The set of every document (doc_id, n_shingles, id, parities), and how common the grams on each counter are.
+    """The set of every document (doc_id, n_shingles, id, parities, sketch), and how common the grams on each counter are.
 
     Both come from one reading of the texts.  The counts, on a logarithmic
     scale, take 128 KB however many documents there are.
     """
 
     def step(batch: pa.RecordBatch):
-        for part in slices(batch, size=16_000_000):
+        for part in slices(batch, size=4_000_000):
             sets = [gram_set(t.as_py()) for t in part.column("text")]
             count = np.bincount(counters(np.concatenate(sets)), minlength=2**COUNTERS)
             at = np.flatnonzero(count)
             bits = np.array([parities(s) for s in sets])
             yield {"doc_id": part.column("doc_id"), "n_shingles": [len(s) for s in sets], "id": [set_id(s) for s in sets],
-                   "counter": [None] * len(sets), "grams": [None] * len(sets)} | dict(zip(PARITIES, bits.T))
-            yield {"counter": at, "grams": count[at]} | {c: [None] * len(at) for c in ("doc_id", "n_shingles", "id", *PARITIES)}
+                   "sketch": [sketch(s) for s in sets], "counter": [None] * len(sets), "grams": [None] * len(sets)} | dict(zip(PARITIES, bits.T))
+            yield {"counter": at, "grams": count[at]} | {c: [None] * len(at) for c in ("doc_id", "n_shingles", "id", "sketch", *PARITIES)}
 
-    schema = "doc_id long, n_shingles long, id long, counter int, grams long, " + ", ".join(f"{p} long" for p in PARITIES)
+    schema = "doc_id long, n_shingles long, id long, sketch binary, counter int, grams long, " + ", ".join(f"{p} long" for p in PARITIES)
     both = written(map_batches(docs, step, schema), "members")
     total = np.zeros(2**COUNTERS)
     counted = both.where("counter is not null").groupBy("counter").agg(F.sum("grams").alias("grams")).toPandas()
     total[counted["counter"].to_numpy(np.int64)] = counted["grams"]
-    return (both.where("counter is null").select("doc_id", "n_shingles", "id", *PARITIES),
+    return (both.where("counter is null").select("doc_id", "n_shingles", "id", "sketch", *PARITIES),
             np.round(4 * np.log2(1 + total)).astype(np.uint8))
 
 
@@ -98,7 +116,7 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFr
     common = docs.sparkSession.sparkContext.broadcast(counts)
 
     def step(batch: pa.RecordBatch):
-        for part in slices(batch, size=8_000_000):
+        for part in slices(batch, size=4_000_000):
             sets = {set_id(s): s for s in map(gram_set, (t.as_py() for t in part.column("text"))) if len(s)}
             gram, own, size, place = [], [], [], []
             for i, found in sorted(sets.items(), key=itemgetter(0)):
@@ -148,11 +166,27 @@ def differing(a: str, b: str, percent: int, parities: tuple[str, ...] = PARITIES
 
 
 def linked(pairs: DataFrame, docs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough; the suffix filter spares most others the comparison."""
+    """The pairs (a, b) of set ids whose sets are similar enough.
+
+    The suffix filter spares most others the comparison, for which whole sets have to
+    be moved.  Large sets pass it by their sketches as well.
+    """
     own = F.struct("n", *PARITIES)
+
+    def alike(batch: pa.RecordBatch):
+        x, y, n = (batch.column(c) for c in ("x", "y", "n"))
+        keep = np.ones(len(n), bool)
+        for i in np.flatnonzero(pc.and_(x.is_valid(), y.is_valid()).to_numpy(zero_copy_only=False)).tolist():
+            keep[i] = (100 + percent) * differing_bits(x[i], y[i]) <= (100 - percent) * n[i].as_py()
+        yield {c: batch.column(c).filter(pa.array(keep)) for c in ("a", "b")}
+
     pairs = (pairs.distinct().join(bits.select(F.col("id").alias("a"), own.alias("x")), "a")
              .join(bits.select(F.col("id").alias("b"), own.alias("y")), "b").where(differing("x", "y", percent)))
-    pairs = written(pairs.select("a", "b"), "pairs")
+    large = bits.where("sketch is not null")
+    pairs = (pairs.select("a", "b", (F.col("x.n") + F.col("y.n")).alias("n"))
+             .join(large.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a", "left")
+             .join(large.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b", "left"))
+    pairs = written(map_batches(pairs, alike, "a long, b long"), "pairs")
     if pairs.isEmpty():
         return pairs
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
@@ -160,7 +194,7 @@ def linked(pairs: DataFrame, docs: DataFrame, bits: DataFrame, percent: int) ->
         Bitmap.of(ids.select(F.shiftright("id", 63 - BITS).alias("slot"))))
 
     def collect(batch: pa.RecordBatch):
-        for part in slices(batch, size=16_000_000):
+        for part in slices(batch, size=4_000_000):
             sets = {set_id(s): s for s in map(gram_set, (t.as_py() for t in part.column("text"))) if len(s)}
             keys = np.array([*sets], np.int64)
             keys = keys[wanted.value.holds(keys >> (63 - BITS))] if len(keys) else keys
@@ -222,7 +256,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
              .where(F.col("x.id") != F.col("y.id")).where(possible("x", "y", percent))
              .groupBy("x.id", F.col("y.id").alias("other")).agg(F.count("*").alias("grams"))
              .groupBy("id").agg(F.max_by("other", F.struct("grams", "other")).alias("other")))
-    bits = written(own.groupBy("id").agg(F.first("n_shingles").alias("n"), *(F.first(p).alias(p) for p in PARITIES)), "bits")
+    bits = written(own.groupBy("id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), *(F.first(p).alias(p) for p in PARITIES)), "bits")
     weights = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("weight"))
     ordered = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
     found = linked(first.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), docs, bits, percent)

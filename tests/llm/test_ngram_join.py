@@ -1,7 +1,10 @@
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from deliverylens.llm.components import connected_components
-from deliverylens.llm.ngram_join import near_duplicates
+from deliverylens.llm.ngram_join import differing_bits, near_duplicates, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -47,6 +50,25 @@ def test_matches_brute_force(table, rnd):
     assert sorted(map(tuple, found)) == brute(docs)
 
 
+def test_sketches_tell_large_sets_apart():
+    numbers = np.random.default_rng(7).integers(0, 2**64, 20_000, np.uint64)
+    bits = lambda a, b: differing_bits(*(pa.scalar(sketch(s), pa.binary()) for s in (a, b)))
+    base = numbers[:4000]
+    for changed in (0, 1, 50, 500):  # never more bits than grams differ, whatever the sizes
+        assert bits(base, np.append(base[changed:], numbers[5000:5000 + changed])) <= 2 * changed
+        assert bits(base, np.append(base, numbers[5000:5000 + changed])) <= changed
+    assert 175 * bits(base, numbers[6000:10_300]) > 25 * 8300  # nothing in common: no need to compare the sets
+    assert sketch(base[:100]) is None
+
+
+def test_large_near_copies_link(table, rnd):
+    words = [f"w{rnd.randrange(10**6)}" for _ in range(4200)]
+    other = [f"w{rnd.randrange(10**6)}" for _ in range(4200)]
+    texts = [words, words[:3900], words[:1500] + other[:2000], other, other[:20] + words[20:]]
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    assert sorted(map(tuple, near_duplicates(table(docs)).collect())) == brute(docs)
+
+
 def test_empty_table(table):
     assert near_duplicates(table([])).count() == 0
 
