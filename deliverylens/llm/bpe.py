@@ -15,7 +15,6 @@ import sys
 import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +41,13 @@ def byte_letters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=1)
-def newer_characters() -> regex.Pattern:
-    """Matches characters that Python's Unicode tables don't know yet, so that it can't tell letters from signs."""
-    runs = groupby(range(sys.maxunicode + 1), lambda c: unicodedata.category(chr(c)) == "Cn")
-    spans = [(run[0], run[-1]) for unknown, own in runs if unknown and (run := list(own))]
-    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in spans) + "]")
+def newer_characters() -> np.ndarray:
+    """For every code point, whether Python's Unicode tables don't know it yet and so can't tell a letter from a sign."""
+    return np.array([unicodedata.category(chr(c)) == "Cn" for c in range(sys.maxunicode + 1)])
+
+
+def has_newer_characters(text: str) -> bool:
+    return not text.isascii() and bool(newer_characters()[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any())
 
 
 class WordCodec:
@@ -84,7 +85,6 @@ class WordCodec:
         self.longest = max(map(len, self.proposals))
         self.letters = byte_letters()
         self.library = Tokenizer.from_str(definition.decode())
-        self.newer = newer_characters()
         self.words: dict[str, bytes] = {}
         self.limit = limit
 
@@ -157,7 +157,7 @@ class WordCodec:
 
     def plain_words(self, text: str) -> list[str]:
         """Normalised words of a text without special tokens."""
-        if text.isascii() or not self.newer.search(text):
+        if not has_newer_characters(text):
             return PRE_TOKEN.findall(self.normalize(text))
         # only the tokenizer's own rules know these characters
         normal = self.library.normalizer.normalize_str(text)

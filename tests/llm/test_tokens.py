@@ -1,11 +1,12 @@
 import os
+from timeit import timeit
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from deliverylens.llm.bpe import WordCodec, encode_and_decode
+from deliverylens.llm.bpe import PRE_TOKEN, WordCodec, encode_and_decode, has_newer_characters
 from deliverylens.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -49,6 +50,13 @@ def test_every_character_encodes_as_in_the_library():
     assert all(np.array_equal(np.frombuffer(ids, "<u4"), e.ids) for ids, e in zip(own.encode(lines), expected))
 
 
+def test_looking_for_newer_characters_costs_less_than_splitting_a_text():
+    text = "naïve words, été and 日本語 " * 20_000
+    assert has_newer_characters(text + "\U000e0fff") and not has_newer_characters(text)
+    looking, splitting = (min(timeit(lambda: f(text), number=1) for _ in range(3)) for f in (has_newer_characters, PRE_TOKEN.findall))
+    assert looking < splitting
+
+
 def test_empty_table(table):
     assert count_tokens(table([]), f"{FOLDER}/piece_bpe_32k.model").count() == 0
     assert encode_and_decode(table([]), f"{FOLDER}/word_bpe_49k.json").count() == 0
