@@ -30,6 +30,7 @@ from deliverylens.operators.current import typed_order_lines, typed_orders, with
 from deliverylens.operators.quality import order_line_failures, order_rollup_failures, with_reason
 from deliverylens.sources.commits import commit, last_commit, remove_own
 from deliverylens.sources.schemas import RAW_SCHEMAS
+from deliverylens.sources.warehouse import small_tasks
 
 LANDINGS = ("rows", "quarantined", "new", "resent")
 FLAGS = ("on_time", "in_full", "otif")
@@ -171,6 +172,10 @@ class FeedTables:
         ``afresh`` forgets all earlier rows.  Returns False, with nothing changed,
         if another run committed in the meantime.
         """
+        with small_tasks(rows):
+            return self._take(rows, taken, afresh)
+
+    def _take(self, rows: DataFrame, taken: dict, afresh: bool) -> bool:
         run = uuid.uuid4().hex
         if afresh:
             self.record = {}

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +76,31 @@ def store(name: str, df: DataFrame, database: str = "delivery") -> DataFrame:
     return spark.table(f"{quoted(database)}.{quoted(name)}")
 
 
+#: Bytes, as stored or shuffled, that one task works on: in memory they take many times as much.
+TASK_BYTES = 16 * 2**20
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Let what is run on ``rows`` meanwhile take more tasks for more rows, not larger ones.
+
+    Aggregates and sorts then stay in memory.  With tasks that grow with the table
+    they spill, and all rows go to disk again at every step.
+    """
+    conf = rows.sparkSession.conf
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    shuffles = "spark.sql.shuffle.partitions"
+    before = {name: conf.get(name) for name in (*sizes, shuffles)}
+    try:
+        for name in sizes:
+            conf.set(name, f"{TASK_BYTES}b")
+        conf.set(shuffles, max(int(before[shuffles]), 2 * rows.rdd.getNumPartitions()))
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's shared checkpoint folder.
 

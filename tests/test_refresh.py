@@ -85,7 +85,8 @@ def test_a_replaced_file_is_taken_in_from_the_start(spark, data_dir, scratch):
     os.makedirs(root)
     for size in ("odd", "sf0.001"):
         for feed in FEEDS:
-            shutil.copy(os.path.join(data_dir, size, f"{feed.table}.parquet"), root)
+            name = f"{feed.table}.parquet"
+            shutil.copyfile(os.path.join(data_dir, size, name), f"{root}/{name}")  # not its mode, which may be read-only
         check(spark, root)
 
 
@@ -97,3 +98,14 @@ def test_only_quarters_with_changes_are_written_again(spark, scratch, landing):
     after = refreshed(spark, root, ORDERS).record["current"]
     kept = {quarter for quarter in before if before[quarter] == after[quarter]}
     assert "2023-Q1" in kept and "2024-Q3" in after and len(kept) >= 3
+
+
+def test_more_rows_are_taken_in_by_more_tasks(spark, scratch, monkeypatch):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before, seen = [spark.conf.get(name) for name in names], []
+    monkeypatch.setattr(merging.FeedTables, "_take", lambda *_: seen.append([spark.conf.get(name) for name in names]))
+    for parts in (1, 30):
+        merging.FeedTables(spark, f"{scratch}/tasks", ORDERS).take(spark.range(0, 60, 1, parts), {})
+    assert [int(shuffles) for shuffles, *_ in seen] == [int(before[0]), 60]
+    assert all(sizes == [f"{16 * 2**20}b"] * 2 for _, *sizes in seen)
+    assert [spark.conf.get(name) for name in names] == before
