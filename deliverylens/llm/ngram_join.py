@@ -9,7 +9,9 @@ Groups of thousands of near copies share whole prefixes.  Comparing every pair
 would be quadratic and is not needed to find connected groups: first each set
 is compared with one that leads many of its grams, then with the least
 altered copy.  Only then, under grams where several groups still meet, are the
-members outside the main group compared with everyone in other groups.
+members outside the main group compared with everyone in other groups, and of
+those only the ones that share enough of their prefixes: a passage that many
+texts quote does not bring their pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliverylens.llm.components import connected_components
-from deliverylens.llm.corpus import map_batches, read_table, slices, texts, written
+from deliverylens.llm.corpus import discard, map_batches, read_table, slices, texts, written
 from deliverylens.llm.fingerprints import BITS, SPACE, Bitmap, WordReader, distinct, grams
 
 SIZE = 5
@@ -210,23 +212,49 @@ def linked(pairs: DataFrame, docs: DataFrame, bits: DataFrame, percent: int) ->
     sets = map_batches(docs, collect, "id long, grams binary").groupBy("id").agg(F.first("grams").alias("grams"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
-    return written(map_batches(both, compare, "a long, b long"), "linked")
+    found = written(map_batches(both, compare, "a long, b long"), "linked")
+    discard(pairs)
+    return found
+
+
+def enough_shared(a: str, b: str, percent: int) -> Column:
+    """Count filter: whether this gram can be the rarest one that the prefixes of two linked sets share.
+
+    Of the prefix of the larger set, all but the grams that the other set may lack
+    are shared.  So at least as many have to follow the rarest one in both sets.
+    """
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    least = F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * F.greatest(n, m) / 100) + 1
+    return F.least(F.col(f"{a}.left"), F.col(f"{b}.left")) >= least
 
 
 def meeting(shared: DataFrame, groups: DataFrame, about: DataFrame) -> DataFrame:
-    """Grams under which several groups still meet: gram, root, and ``x``, a set with its columns of ``about``."""
-    placed = (shared.drop("lead").join(groups, shared.id == groups.node, "left")
-              .withColumn("root", F.coalesce("root", "id")).drop("node"))
-    several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    x = F.struct("id", "n", "place", *about.columns[1:])
-    return placed.join(several.select("gram"), "gram").join(about, "id").select("gram", "root", x.alias("x"))
+    """Grams under which several groups still meet: gram, root, and ``x``, a set with its columns of ``about``.
+
+    A passage that many texts quote brings hundreds of grams that the same sets
+    have.  They would all bring the same pairs, so only the first of them stays.
+    ``x.left`` counts the set's grams from this one on, from rare to common.
+    """
+    placed = (shared.select("gram", "id", "n", "place").repartition("gram").distinct()
+              .join(groups, F.col("id") == groups.node, "left").withColumn("root", F.coalesce("root", "id")).drop("node"))
+    together = Window.partitionBy("gram")
+    several = placed.select(
+        "*", F.min("root").over(together).alias("low"), F.max("root").over(together).alias("high"),
+        F.struct(F.count("*").over(together).alias("count"),
+                 F.bit_xor(F.xxhash64("id")).over(together).alias("hash")).alias("sets")).where("low < high").drop("low", "high")
+    common_first = Window.partitionBy("id").orderBy(F.desc("sets"), F.desc("gram"))
+    ranked = several.join(about, "id").withColumn("left", F.row_number().over(common_first)).withColumn(
+        "rarer", F.lead("sets").over(common_first))
+    x = F.struct("id", "n", "place", "left", *about.columns[1:])
+    return written(ranked.where(~F.col("sets").eqNullSafe(F.col("rarer"))).select("gram", "root", x.alias("x")), "meeting")
 
 
 def with_hubs(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of each set and the hub of its gram: the set most of whose prefix others share, so the least altered copy."""
     hubs = placed.groupBy("gram").agg(F.max_by(F.struct("root", "x"), F.struct("x.weight", "x.id")).alias("hub"))
     hubs = hubs.select("gram", F.col("hub.root").alias("other"), F.col("hub.x").alias("y"))
-    return placed.join(hubs, "gram").where((F.col("root") != F.col("other")) & possible("x", "y", percent))
+    return placed.join(hubs, "gram").where(
+        (F.col("root") != F.col("other")) & possible("x", "y", percent) & enough_shared("x", "y", percent))
 
 
 def outside_main(placed: DataFrame, percent: int) -> DataFrame:
@@ -236,7 +264,8 @@ def outside_main(placed: DataFrame, percent: int) -> DataFrame:
     rest = (placed.join(main, "gram").where("root <> main")
             .select("gram", F.col("root").alias("other"), F.col("x").alias("y")))
     return placed.join(rest, "gram").where(
-        (F.col("root") != F.col("other")) & possible("x", "y", percent) & differing("x", "y", percent, FOLDED))
+        (F.col("root") != F.col("other")) & possible("x", "y", percent) & enough_shared("x", "y", percent)
+        & differing("x", "y", percent, FOLDED))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -264,10 +293,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     folded = bits.select("id", *(reduce(Column.bitwiseXOR, [F.col(p) for p in PARITIES[i::4]]).alias(name)
                                  for i, name in enumerate(FOLDED)))
     for pairs, about in ((with_hubs, weights), (outside_main, folded)):
-        more = linked(pairs(meeting(shared, groups, about), percent).select(*ordered), docs, bits, percent)
+        placed = meeting(shared, groups, about)
+        more = linked(pairs(placed, percent).select(*ordered), docs, bits, percent)
+        discard(placed)
         if not more.isEmpty():
             found = found.union(more)
             groups = connected_components(found)
+    discard(shared)
+    discard(bits)
 
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     placed = own.join(groups, own.id == groups.node, "left").select(

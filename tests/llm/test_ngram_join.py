@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from deliverylens.llm import ngram_join
 from deliverylens.llm.components import connected_components
 from deliverylens.llm.ngram_join import differing_bits, near_duplicates, sketch
 
@@ -69,6 +70,27 @@ def test_large_near_copies_link(table, rnd):
     assert sorted(map(tuple, near_duplicates(table(docs)).collect())) == brute(docs)
 
 
+def test_a_passage_that_many_texts_quote_brings_no_pairs(table, rnd, monkeypatch):
+    passage = [f"q{i}" for i in range(100)]
+    texts = [[f"w{rnd.randrange(10**6)}" for _ in range(700)] for _ in range(40)]
+    docs = [(i, " ".join(t[:i * 9] + passage + t[i * 9:])) for i, t in enumerate(texts)]
+    compared, linked, members = [], ngram_join.linked, ngram_join.members
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    def full_counters(docs):
+        """In a large corpus all counters are alike, so common grams get into the prefixes."""
+        own, counts = members(docs)
+        return own, np.zeros_like(counts)
+
+    monkeypatch.setattr(ngram_join, "linked", counted)
+    monkeypatch.setattr(ngram_join, "members", full_counters)
+    assert sorted(map(tuple, near_duplicates(table(docs)).collect())) == brute(docs)
+    assert compared[1:] == [0, 0]
+
+
 def test_empty_table(table):
     assert near_duplicates(table([])).count() == 0
 
