@@ -19,7 +19,6 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -48,15 +47,17 @@ class SeverityModel:
         """p_toxic, the probability of grade 1 or more, and the expected grade; 0 for null or empty texts."""
         weights, offsets = self.weights, np.array(self.offsets)
 
-        @F.pandas_udf("p_toxic double, expected_severity double")
-        def score(column: pd.Series) -> pd.DataFrame:
+        # one text at a time becomes a Python string, not all of a batch
+        @F.arrow_udf("p_toxic double, expected_severity double")
+        def score(column: pa.Array) -> pa.Array:
             ids = {term: i for i, term in enumerate(weights)}
             own, known = np.array([*weights.values(), 0.0]), known_features(ids)
             margins = [values @ own[at] if len(at) else -np.inf
-                       for at, values in (counts(text, known) for text in column)]
+                       for at, values in (counts(text.as_py(), known) for text in column)]
             odds = 1 / (1 + np.exp(-np.clip(np.add.outer(margins, offsets), -700, 700)))
             odds[np.isneginf(margins)] = 0  # none of the words that tell toxic texts
-            return pd.DataFrame({"p_toxic": odds[:, 0], "expected_severity": odds.sum(axis=1)})
+            return pa.StructArray.from_arrays(
+                [pa.array(odds[:, 0]), pa.array(odds.sum(axis=1))], ["p_toxic", "expected_severity"])
 
         return score(text)
 
