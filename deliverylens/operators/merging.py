@@ -68,13 +68,14 @@ def landing_day(load_ts: Column | str) -> Column:
 def landed_versions(typed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The newest version of every key and ``landed``, the days on which it landed.
 
-    Copies and rows of one instant are merged before they move, so neither a hot
-    key nor a flood of copies reaches one task in full.
+    Each column takes its greatest value of the newest instant.  All rows of a key
+    are merged before they move, and move once, so neither a hot key nor a flood of
+    copies reaches one task in full.
     """
     values = [c for c in typed.columns if c not in keys and c != "load_ts"]
-    instants = typed.groupBy(*keys, "load_ts").agg(*[F.max(c).alias(c) for c in values])
-    newest = instants.groupBy(*keys).agg(
-        *[F.max_by(c, "load_ts").alias(c) for c in values], F.max("load_ts").alias("load_ts"),
+    known = F.col("load_ts").isNotNull()
+    newest = typed.groupBy(*keys).agg(
+        *[F.max(F.when(known, F.struct("load_ts", c)))[c].alias(c) for c in values], F.max("load_ts").alias("load_ts"),
         F.sort_array(F.collect_set(landing_day("load_ts"))).alias("landed"))
     return newest.select(*typed.columns, "landed")
 

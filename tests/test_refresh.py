@@ -109,3 +109,10 @@ def test_more_rows_are_taken_in_by_more_tasks(spark, scratch, monkeypatch):
     assert [int(shuffles) for shuffles, *_ in seen] == [int(before[0]), 60]
     assert all(sizes == [f"{16 * 2**20}b"] * 2 for _, *sizes in seen)
     assert [spark.conf.get(name) for name in names] == before
+
+
+def test_landed_rows_are_merged_before_they_move_and_move_once(spark, data_dir):
+    lines = ORDER_LINES.typed(read_raw(spark, os.path.join(data_dir, "odd"), ORDER_LINES.table))
+    plan = merging.landed_versions(lines, ORDER_LINES.keys)._jdf.queryExecution().executedPlan().toString().splitlines()
+    moves = [i for i, line in enumerate(plan) if "Exchange" in line]
+    assert len(moves) == 1 and any("partial_" in line for line in plan[moves[0] + 1:]), "\n".join(plan)
