@@ -79,21 +79,27 @@ def store(name: str, df: DataFrame, database: str = "delivery") -> DataFrame:
 #: Bytes, as stored or shuffled, that one task works on: in memory they take many times as much.
 TASK_BYTES = 16 * 2**20
 
+#: Bytes of code, above which the JVM does not compile a method.  Generated code that is longer,
+#: such as that of a validation with many checks, runs several times slower than the same plan without it.
+COMPILED_BYTES = 8000
+
 
 @contextmanager
 def small_tasks(rows: DataFrame) -> Iterator[None]:
     """Let what is run on ``rows`` meanwhile take more tasks for more rows, not larger ones.
 
     Aggregates and sorts then stay in memory.  With tasks that grow with the table
-    they spill, and all rows go to disk again at every step.
+    they spill, and all rows go to disk again at every step.  Only code that the JVM
+    compiles is generated.
     """
     conf = rows.sparkSession.conf
     sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    shuffles = "spark.sql.shuffle.partitions"
-    before = {name: conf.get(name) for name in (*sizes, shuffles)}
+    shuffles, code = "spark.sql.shuffle.partitions", "spark.sql.codegen.hugeMethodLimit"
+    before = {name: conf.get(name) for name in (*sizes, shuffles, code)}
     try:
         for name in sizes:
             conf.set(name, f"{TASK_BYTES}b")
+        conf.set(code, min(int(before[code]), COMPILED_BYTES))
         conf.set(shuffles, max(int(before[shuffles]), 2 * rows.rdd.getNumPartitions()))
         yield
     finally:

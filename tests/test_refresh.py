@@ -116,3 +116,11 @@ def test_landed_rows_are_merged_before_they_move_and_move_once(spark, data_dir):
     plan = merging.landed_versions(lines, ORDER_LINES.keys)._jdf.queryExecution().executedPlan().toString().splitlines()
     moves = [i for i, line in enumerate(plan) if "Exchange" in line]
     assert len(moves) == 1 and any("partial_" in line for line in plan[moves[0] + 1:]), "\n".join(plan)
+
+
+def test_rows_are_taken_in_by_compiled_code(spark, scratch, monkeypatch):
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(merging.FeedTables, "_take", lambda *_: seen.append(int(spark.conf.get(name))))
+    merging.FeedTables(spark, f"{scratch}/compiled", ORDERS).take(spark.range(1), {})
+    assert seen == [8000] and spark.conf.get(name) == before
